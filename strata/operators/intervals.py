@@ -1,0 +1,19 @@
+"""Validity intervals of versioned rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+
+def derived_end_date(key: str, start: str, tiebreak: Sequence[str]) -> Column:
+    """End of each version: the next version's start minus one day; NULL for the last.
+
+    Versions are ordered per ``key`` by start ascending (NULL first), then by the
+    ``tiebreak`` columns. Versions that share a start date end the day before it.
+    """
+    window = Window.partitionBy(key).orderBy(
+        F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak])
+    return F.date_sub(F.lead(F.col(start), 1).over(window), 1)
