@@ -179,3 +179,32 @@ def standardize_flag_literal(c: Column) -> Column:
 def standardize_flag(c: Column) -> Column:
     """Corrected flag: YES -> Yes, NO -> No after removing CR/LF; else n/a."""
     return map_codes(F.upper(clean_text(c)), {"Yes": ["YES"], "No": ["NO"]})
+
+
+# Draft decoders: rules that look only at the length of the value (ignoring trailing
+# spaces, so a trailing CR counts) and at its first letter. Each rule is
+# (lengths, first letter or None, label or None); None as label keeps the raw value.
+DRAFT_GENDER_RULES = [((7,), None, "Female"), ((5,), None, "Male")]
+DRAFT_COUNTRY_RULES = [((3, 4, 14), "U", "United States"), ((3, 8), "G", "Germany"),
+                       ((15,), None, None), ((7,), "C", "Canada"), ((7,), "F", "France"),
+                       ((10,), None, None)]
+DRAFT_MAINTENANCE_RULES = [((4,), None, "Yes")]
+
+
+def decode_by_shape(c: Column, rules, default: Column | str | None = NOT_AVAILABLE
+                    ) -> Column:
+    """Apply ordered (lengths, first letter, label) rules; ``default`` otherwise.
+
+    ``default=None`` passes the raw value through when no rule matches.
+    """
+    n = visible_len(c)
+    expr = None
+    for lengths, letter, label in rules:
+        cond = n.isin(list(lengths))
+        if letter is not None:
+            cond = cond & starts_with_ci(c, letter)
+        value = c if label is None else F.lit(label)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    fallback = c if default is None else (
+        default if isinstance(default, Column) else F.lit(default))
+    return expr.otherwise(fallback)
