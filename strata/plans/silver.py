@@ -9,6 +9,7 @@ next version) shuffle; both partition on their key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,11 @@ CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_st
                      "cst_gndr"]
 
 
-def silver_customers(df: DataFrame) -> DataFrame:
-    """Latest CRM record per customer id, names trimmed, codes decoded."""
+def silver_customers(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Latest CRM record per customer id, names trimmed, codes decoded.
+
+    ``carry`` names extra columns passed through unchanged (lineage, for example).
+    """
     latest = dedup_latest(df, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK)
     return latest.select(
         F.col("cst_id").cast("bigint").alias("cst_id"),
@@ -39,10 +43,11 @@ def silver_customers(df: DataFrame) -> DataFrame:
         text.decode_marital_status(F.col("cst_marital_status")).alias("cst_marital_status"),
         text.decode_gender(F.col("cst_gndr")).alias("cst_gndr"),
         F.col("cst_create_date").cast("date").alias("cst_create_date"),
+        *carry,
     )
 
 
-def silver_products(df: DataFrame) -> DataFrame:
+def silver_products(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Product versions with split keys, hyphenated names, typed cost, decoded line and
     end dates recomputed from the next version of the same full key."""
     cat_id, key_order = text.split_product_key(F.col("prd_key"))
@@ -56,10 +61,11 @@ def silver_products(df: DataFrame) -> DataFrame:
         text.decode_product_line(F.col("prd_line")).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         derived_end_date("prd_key", "prd_start_dt", ["prd_id"]).alias("prd_end_dt"),
+        *carry,
     )
 
 
-def silver_sales(df: DataFrame) -> DataFrame:
+def silver_sales(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Sales lines with parsed dates and typed, mutually repaired amounts.
 
     No row is dropped and quantity is never repaired. Sales and price are repaired in
@@ -77,6 +83,7 @@ def silver_sales(df: DataFrame) -> DataFrame:
         repair_sales(sales, quantity, price).alias("sls_sales"),
         quantity.alias("sls_quantity"),
         repair_price(sales, quantity, price).alias("sls_price"),
+        *carry,
     )
 
 
