@@ -109,3 +109,11 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     pipeline.load_bronze(store, _landing(spark, source_dir), audit)
     pipeline.load_silver(store, pipeline.bronze_tables(store), DEFAULT_AS_OF, audit)
     return audit.rows()
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery: sales lines arriving more than 30 days after their order date."""
+    from strata.plans.deliveries import late_arrivals
+    landing = _landing(spark, source_dir).where(F.col("file_path").contains("/sales_details_"))
+    bound = lines.bind_extract(lines.data_lines(landing), SALES_DETAILS)
+    return late_arrivals(bound.where(F.col("reason").isNull()), 30)

@@ -108,3 +108,17 @@ class DeliveryProcessor:
 
     def products(self) -> DataFrame:
         return inc.publish_products(self._state("products"))
+
+
+def late_arrivals(good_sales: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per delivery batch: sales lines with an order date, how many arrived more than
+    ``late_after_days`` after it, and the worst delay in days."""
+    from strata.functions.parse import parse_compact_date
+    dated = good_sales.select(
+        "batch_id", F.datediff(F.to_date("received_at"),
+                               parse_compact_date(F.col("sls_order_dt"))).alias("delay")) \
+        .where(F.col("delay").isNotNull())
+    return dated.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("delay") > late_after_days).cast("bigint").alias("late_lines"),
+        F.max("delay").alias("max_delay"))
