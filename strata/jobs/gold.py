@@ -165,3 +165,16 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def sample_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Model(spark, source_dir)
     return reports.sample_sales_by_category(m.fact_sales, m.dim_products, 0.01, seed=42)
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means segments (k=4) of buying customers by recency, frequency and value."""
+    from strata.plans.modeling import customer_segments
+    return customer_segments(Model(spark, source_dir).fact_sales, k=4, seed=42).drop(
+        "features")
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve-month forecast of total sales from the monthly history."""
+    from strata.plans.modeling import monthly_sales_forecast as forecast
+    return forecast(Model(spark, source_dir).fact_sales, horizon=12)
