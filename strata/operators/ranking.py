@@ -22,7 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SLICES = 64
+
+
+def _slices(df: DataFrame, slices: int | None) -> int:
+    """Number of range slices: as many as shuffle partitions unless given."""
+    return slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _order_expr(value: str, descending: bool) -> Column:
@@ -32,7 +36,7 @@ def _order_expr(value: str, descending: bool) -> Column:
 
 def value_prefix(df: DataFrame, value: str, measures: dict[str, Column] | None = None,
                  groups: Sequence[str] = (), descending: bool = False,
-                 slices: int = DEFAULT_SLICES) -> DataFrame:
+                 slices: int | None = None) -> DataFrame:
     """One row per (groups, distinct value) with exclusive running totals.
 
     Output columns: the groups, ``value``, ``rows_at`` (rows holding the value),
@@ -47,7 +51,7 @@ def value_prefix(df: DataFrame, value: str, measures: dict[str, Column] | None =
     sums = ["rows_at"] + [f"{name}_at" for name in measures]
 
     order = [F.col(g).asc_nulls_last() for g in groups] + [_order_expr(value, descending)]
-    sliced = distinct.repartitionByRange(slices, *order).withColumn(
+    sliced = distinct.repartitionByRange(_slices(df, slices), *order).withColumn(
         "__slice", F.spark_partition_id())
 
     slice_totals = sliced.groupBy("__slice", *groups).agg(
@@ -75,7 +79,7 @@ def value_prefix(df: DataFrame, value: str, measures: dict[str, Column] | None =
 
 def rank_by(df: DataFrame, value: str, rank_col: str = "rank",
             groups: Sequence[str] = (), descending: bool = False,
-            slices: int = DEFAULT_SLICES) -> DataFrame:
+            slices: int | None = None) -> DataFrame:
     """Add ``rank_col``: SQL ``RANK()`` of ``value`` within ``groups`` (NULLs last)."""
     prefix = value_prefix(df, value, groups=groups, descending=descending, slices=slices)
     ranks = prefix.select(*groups, value, (F.col("rows_before") + 1).cast("int").alias(rank_col))

@@ -21,6 +21,15 @@ from strata.operators.ranking import rank_by, value_prefix
 from strata.operators.rows import first_per_key
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder (shared by all
+    executors) and continue from the saved copy; lineage is cut there, so a lost
+    executor never recomputes the plan before it."""
+    from strata.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _sum0(c: Column | str) -> Column:
     """Sum of non-NULL values, 0 when there are none."""
     return F.coalesce(F.sum(c), F.lit(0).cast("bigint"))
@@ -99,6 +108,9 @@ def rfm_scores(fact: DataFrame) -> DataFrame:
             .select("customer_id",
                     F.datediff("ref_date", "last_order").alias("recency_days"),
                     "frequency", "monetary"))
+    # The per-customer table feeds three rankings and a count: materialise it once in
+    # the shared checkpoint folder instead of recomputing the fact pipeline for each.
+    base = materialize(base)
     n = base.agg(F.count(F.lit(1)).alias("n"))
     ranked = rank_by(base, "recency_days", "r_rank", descending=True)
     ranked = rank_by(ranked, "frequency", "f_rank")
@@ -176,8 +188,8 @@ def pareto_customers(fact: DataFrame, share: float = 0.8) -> DataFrame:
     share is applied as a fraction num/den.
     """
     num, den = _fraction(share)
-    totals = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        _sum0("sales_amount").alias("total"))
+    totals = materialize(fact.where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id").agg(_sum0("sales_amount").alias("total")))
     summary = totals.agg(
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum(F.when(F.col("total") > 0, F.col("total"))), F.lit(0))
@@ -246,7 +258,7 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce("category", F.lit(NOT_AVAILABLE)).alias("category"),
         "total_sales", "total_quantity", "customers",
         (F.col("total_sales") - F.col("total_quantity") * F.col("cost")).alias("margin"))
-    return rank_by(shaped, "total_sales", "sales_rank", groups=["category"],
+    return rank_by(materialize(shaped), "total_sales", "sales_rank", groups=["category"],
                    descending=True)
 
 

@@ -9,9 +9,25 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file with a single row group is read by a single task, which would then
+    run every projection after it (the regex parsing of the cleansing rules) alone.
+    When the scan has fewer splits than ``min_splits`` (default: the default
+    parallelism), the rows are redistributed round-robin first. A large table read
+    from many files or row groups already has enough splits and is left as it is.
+    """
+    spark = df.sparkSession
+    target = min_splits or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(source_dir, name))
+    return spread(spark.read.parquet(table_path(source_dir, name)))
 
 
 def read_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
