@@ -23,11 +23,6 @@ def parse_bigint(c: Column) -> Column:
     return F.when(c.rlike(INTEGER_SHAPE), c.try_cast("bigint"))
 
 
-def is_bigint_text(c: Column) -> Column:
-    """True when the text parses with ``parse_bigint`` (NULL for NULL)."""
-    return parse_bigint(c).isNotNull() | F.when(c.isNull(), None).otherwise(False)
-
-
 def parse_compact_date(c: Column) -> Column:
     """Exactly eight digits forming a valid ``yyyyMMdd`` calendar date, else NULL."""
     return F.when(c.rlike(COMPACT_DATE_SHAPE), F.try_to_date(c, "yyyyMMdd"))

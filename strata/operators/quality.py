@@ -66,7 +66,7 @@ def check_whitespace(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("__kv")).select("__kv.*")
-    return (long.where(_true(whitespace_violation(F.col("value"))))
+    return (long.where(whitespace_violation(F.col("value")))
                 .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
@@ -100,18 +100,20 @@ def profile_trimmed_lengths(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_date_range(df: DataFrame, column: str, low: dt.date, high: dt.date) -> DataFrame:
-    return df.where(_true(date_range_violation(F.col(column), low, high)))
+    """Rows dated outside [low, high]; a plain predicate, so Parquet skips row groups
+    whose statistics lie inside the range."""
+    return df.where(date_range_violation(F.col(column), low, high))
 
 
 def check_length(df: DataFrame, column: str, n: int, length_col: str) -> DataFrame:
     """Each row whose value is not ``n`` characters long, with that length."""
-    return df.where(_true(length_violation(F.col(column), n))).select(
+    return df.where(length_violation(F.col(column), n)).select(
         column, visible_len(F.col(column)).alias(length_col))
 
 
 def find_by_suffix(df: DataFrame, column: str, suffix: str) -> DataFrame:
     """Rows whose value ends in ``suffix`` in any letter case, whatever the prefix."""
-    return df.where(_true(F.lower(F.col(column)).endswith(suffix.lower())))
+    return df.where(F.lower(F.col(column)).endswith(suffix.lower()))
 
 
 def count_distinct_with_null(c: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.operators.joins import broadcast_if_small
 from strata.operators.rows import first_per_key
 from strata.plans import silver
-from strata.sources.specs import CUST_INFO, PRD_INFO, SALES_DETAILS
+from strata.sources.specs import CUST_INFO, PRD_INFO
 
 BATCH = "source_batch"
 LINE = "source_line"
@@ -149,7 +149,3 @@ def _union(parts: list[DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-__all__ = ["merge_customers", "merge_sales", "merge_products", "publish_customers",
-           "publish_sales", "publish_products", "customer_rows", "sales_rows",
-           "product_rows", "SALES_DETAILS"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.plans import gold, quality, silver
 from strata.plans.audit import AuditLog
 from strata.sources import landing as lines_mod
-from strata.sources.specs import BRONZE_SPECS, BY_EXTRACT
+from strata.sources.specs import BRONZE_SPECS
 from strata.sources.store import TableStore
 
 SILVER_ORDER = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
@@ -101,6 +101,57 @@ def load_bronze(store: TableStore, landing: DataFrame, audit: AuditLog | None =
                     F.coalesce("rejected", zero).alias("rejected")))
 
 
+def load_bronze_from_files(store: TableStore, base_uri: str, keep_cr: bool = False,
+                           audit: AuditLog | None = None) -> DataFrame:
+    """Replace the six bronze tables from the extract CSV files under ``base_uri``.
+
+    Rejected lines go to ``bronze.quarantine``. Returns (table_name, loaded, rejected).
+    """
+    from strata.sources.files import read_extract_csv
+    audit = audit or AuditLog(store)
+    bound = {spec.table: read_extract_csv(store.spark, base_uri, spec, keep_cr)
+             for spec in BRONZE_SPECS}
+    rejected = None
+    for spec in BRONZE_SPECS:
+        part = bound[spec.table].where(F.col("reason").isNotNull()).select(
+            "file_path", F.lit(spec.extract).alias("extract"), "reason", "line")
+        rejected = part if rejected is None else rejected.unionByName(part)
+    run = audit.layer("bronze")
+    try:
+        store.replace(rejected, "bronze", QUARANTINE)
+        per = {r["extract"]: int(r["count"]) for r in
+               store.table("bronze", QUARANTINE).groupBy("extract").count().collect()}
+        for spec in BRONZE_SPECS:
+            good = bound[spec.table].where(F.col("reason").isNull()).select(*spec.columns)
+            audit.step(run, spec.table, lambda good=good, spec=spec: (
+                store.replace(good, "bronze", spec.table), per.get(spec.extract, 0)))
+    finally:
+        audit.close(run)
+    loaded = _counts(store, "bronze", [s.table for s in BRONZE_SPECS])
+    rej = store.table("bronze", QUARANTINE).groupBy("extract").agg(
+        F.count(F.lit(1)).alias("rejected"))
+    names = store.spark.createDataFrame([(s.extract, s.table) for s in BRONZE_SPECS],
+                                        "extract string, table_name string")
+    return (names.join(loaded, "table_name").join(rej, "extract", "left")
+            .select("table_name", F.col("rows").alias("loaded"),
+                    F.coalesce("rejected", F.lit(0).cast("bigint")).alias("rejected")))
+
+
+def init_warehouse(store: TableStore, reset: bool = False) -> None:
+    """Create the layer databases and the empty, typed bronze tables.
+
+    ``reset=True`` first drops the layer databases from the catalog (tables point at
+    external folders, so no data files are removed).
+    """
+    if reset:
+        for layer in ("bronze", "silver", "gold", "quality", "audit"):
+            store.spark.sql(f"DROP DATABASE IF EXISTS `{store.database(layer)}` CASCADE")
+    store.ensure_layers()
+    for spec in BRONZE_SPECS:
+        if not store.exists("bronze", spec.table):
+            store.replace(store.spark.createDataFrame([], spec.schema), "bronze", spec.table)
+
+
 def silver_plans(bronze: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
     return {
         "crm_cust_info": silver.silver_customers(bronze["crm_cust_info"]),
@@ -153,7 +204,9 @@ def write_quality_report(store: TableStore, as_of: dt.date,
 def load_gold(store: TableStore, audit: AuditLog | None = None) -> DataFrame:
     """Write the dimensions, then the fact from the written dimensions."""
     audit = audit or AuditLog(store)
-    s = lambda n: store.table("silver", n)
+    def s(name: str) -> DataFrame:
+        return store.table("silver", name)
+
     run = audit.layer("gold")
     try:
         audit.step(run, "dim_customers", lambda: (store.replace(
@@ -187,6 +240,3 @@ def refresh_warehouse(store: TableStore, landing: DataFrame,
             .unionByName(_counts(store, "silver", SILVER_ORDER))
             .unionByName(_counts(store, "gold", GOLD_ORDER)))
 
-
-def spec_table(extract: str) -> str:
-    return BY_EXTRACT[extract].table

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import NOT_AVAILABLE
 from strata.operators.ranking import rank_by, value_prefix
-from strata.operators.rows import first_per_key
 
 
 def materialize(df: DataFrame) -> DataFrame:
