@@ -218,19 +218,19 @@ def order_header_conflicts(sales: DataFrame) -> DataFrame:
 
 
 def product_version_overlaps(raw_products: DataFrame) -> DataFrame:
-    """Raw versions whose interval is inverted or overlaps the next version's start."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("prd_key").orderBy(F.col("prd_start_dt").asc(),
-                                              F.col("prd_id").asc_nulls_first())
-    with_next = raw_products.where(
-        F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull()).select(
-        "prd_id", "prd_key", "prd_start_dt", "prd_end_dt",
-        F.lead("prd_start_dt").over(w).alias("next_start_dt"),
-        F.lead(F.lit(1)).over(w).alias("__has_next"))
+    """Raw versions whose interval is inverted or overlaps the next version's start
+    (versions of a key in start order; a key with many versions is split across
+    tasks)."""
+    from strata.operators.sequence import neighbours
+    from strata.plans.silver import version_order
+    dated = raw_products.where(F.col("prd_key").isNotNull()
+                               & F.col("prd_start_dt").isNotNull())
+    seq = neighbours(dated, ["prd_key"], version_order(), ["prd_start_dt"])
     inverted = F.coalesce(F.col("prd_end_dt") < F.col("prd_start_dt"), F.lit(False))
-    overlap = F.col("__has_next").isNotNull() & (
+    overlap = F.col("has_next") & (
         F.col("prd_end_dt").isNull()
-        | F.coalesce(F.col("prd_end_dt") >= F.col("next_start_dt"), F.lit(False)))
+        | F.coalesce(F.col("prd_end_dt") >= F.col("next_prd_start_dt"), F.lit(False)))
     problem = F.when(inverted, "inverted").when(overlap, "overlap")
-    return with_next.withColumn("problem", problem).where(F.col("problem").isNotNull()) \
-        .drop("__has_next")
+    return seq.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt",
+                      F.col("next_prd_start_dt").alias("next_start_dt"),
+                      problem.alias("problem")).where(F.col("problem").isNotNull())

@@ -275,15 +275,16 @@ def top_products_per_category(fact: DataFrame, products: DataFrame, k: int = 5)
 
 
 def product_cost_history(products: DataFrame) -> DataFrame:
-    """Each product version's cost beside the previous version's cost."""
-    w = Window.partitionBy("prd_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
-        F.col("prd_cost").asc_nulls_first())
-    prev = F.lag("prd_cost").over(w)
-    return products.where(F.col("prd_key").isNotNull()).select(
-        "prd_key", "prd_id", F.row_number().over(w).alias("version_no"),
-        "prd_start_dt", "prd_cost", prev.alias("previous_cost"),
-        (F.col("prd_cost") - prev).alias("cost_change"))
+    """Each product version's cost beside the previous version's cost (versions of a
+    key in start order; a key with many versions is split across tasks)."""
+    from strata.operators.sequence import neighbours
+    from strata.plans.silver import version_order
+    keyed = products.where(F.col("prd_key").isNotNull())
+    seq = neighbours(keyed, ["prd_key"], version_order(), ["prd_cost"], nxt=False,
+                     prev=True, position="version_no")
+    return seq.select("prd_key", "prd_id", "version_no", "prd_start_dt", "prd_cost",
+                      F.col("prev_prd_cost").alias("previous_cost"),
+                      (F.col("prd_cost") - F.col("prev_prd_cost")).alias("cost_change"))
 
 
 def sales_at_version_cost(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from strata.functions import text
 from strata.functions.amounts import repair_price, repair_sales
 from strata.functions.parse import integer_or_zero, parse_bigint, parse_compact_date
-from strata.operators.intervals import derived_end_date
 from strata.operators.rows import dedup_latest
+from strata.operators.sequence import neighbours
 
 # Birth dates before this day are treated as data-entry errors.
 EARLIEST_BIRTHDATE = dt.date(1924, 1, 1)
@@ -47,11 +47,23 @@ def silver_customers(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def version_order() -> list:
+    """Order of product versions within a key: start (NULL first), then version id,
+    then the remaining columns so that the order is total."""
+    return [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in ("prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
+
+
 def silver_products(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Product versions with split keys, hyphenated names, typed cost, decoded line and
-    end dates recomputed from the next version of the same full key."""
+    end dates recomputed from the next version of the same full key.
+
+    The next version is found with ``neighbours``, which splits a key holding many
+    versions across tasks instead of sorting it in one.
+    """
+    with_next = neighbours(df, ["prd_key"], version_order(), ["prd_start_dt"])
     cat_id, key_order = text.split_product_key(F.col("prd_key"))
-    return df.select(
+    return with_next.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
         "prd_key",
         cat_id.alias("prd_cat_id"),
@@ -60,7 +72,7 @@ def silver_products(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         integer_or_zero(F.col("prd_cost")).alias("prd_cost"),
         text.decode_product_line(F.col("prd_line")).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        derived_end_date("prd_key", "prd_start_dt", ["prd_id"]).alias("prd_end_dt"),
+        F.date_sub(F.col("next_prd_start_dt"), 1).alias("prd_end_dt"),
         *carry,
     )
 
