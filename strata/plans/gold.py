@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import NOT_AVAILABLE
-from strata.operators.joins import broadcast_if_small, flag_matches
+from strata.operators.joins import flag_matches
 from strata.operators.rows import first_per_key
 
 
@@ -66,13 +66,13 @@ def current_products(products: DataFrame) -> DataFrame:
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per product number from current versions, with its category.
 
-    The category list is a fixed reference table, so it is broadcast after a size
-    check; among several rows for one id the smallest (cat, subcat, maintenance) wins.
+    Among several category rows for one id the smallest (cat, subcat, maintenance)
+    wins. The category list is a small reference table; adaptive execution measures it
+    at run time and broadcasts it when it is under the broadcast threshold.
     """
     cats = first_per_key(categories.where(F.col("id").isNotNull()), ["id"], [
         F.col("cat").asc_nulls_last(), F.col("subcat").asc_nulls_last(),
         F.col("maintenance").asc_nulls_last()])
-    cats = broadcast_if_small(cats)
     chosen = current_products(products)
     joined = chosen.join(cats, chosen["prd_cat_id"] == cats["id"], "left")
     na = F.lit(NOT_AVAILABLE)

@@ -78,5 +78,5 @@ BY_EXTRACT = {spec.extract: spec for spec in BRONZE_SPECS}
 BY_TABLE = {spec.table: spec for spec in BRONZE_SPECS}
 
 LANDING_SCHEMA = _schema(("line_id", L), ("batch_id", T.IntegerType()),
-                         ("received_at", T.TimestampType()), ("file_path", S),
+                         ("received_at", T.TimestampNTZType()), ("file_path", S),
                          ("line_no", T.IntegerType()), ("line", S))

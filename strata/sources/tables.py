@@ -3,31 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+def known_schemas() -> dict[str, T.StructType]:
+    """Declared schemas of the warehouse's input tables (no footer inference needed)."""
+    from strata.sources.specs import BRONZE_SPECS, LANDING_SCHEMA
+    schemas = {spec.table: spec.schema for spec in BRONZE_SPECS}
+    schemas["landing_lines"] = LANDING_SCHEMA
+    return schemas
 
-    A Parquet file with a single row group is read by a single task, which would then
+
+def spread(df: DataFrame, min_files: int | None = None) -> DataFrame:
+    """Spread a table stored in fewer files than the cluster has cores.
+
+    A table held in one small Parquet file is read by a single task, which would then
     run every projection after it (the regex parsing of the cleansing rules) alone.
-    When the scan has fewer splits than ``min_splits`` (default: the default
-    parallelism), the rows are redistributed round-robin first. A large table read
-    from many files or row groups already has enough splits and is left as it is.
+    Such a table is redistributed round-robin first. A large table stored as many files
+    is left as it is. The check lists files only; nothing is planned or read.
     """
-    spark = df.sparkSession
-    target = min_splits or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    target = min_files or df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spread(spark.read.parquet(table_path(source_dir, name)))
+    """Read one table with its declared schema when it is known; Catalyst prunes its
+    columns and pushes filters into the scan."""
+    reader = spark.read
+    schema = known_schemas().get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return spread(reader.parquet(table_path(source_dir, name)))
 
 
 def read_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
