@@ -117,3 +117,8 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = _landing(spark, source_dir).where(F.col("file_path").contains("/sales_details_"))
     bound = lines.bind_extract(lines.data_lines(landing), SALES_DETAILS)
     return late_arrivals(bound.where(F.col("reason").isNull()), 30)
+
+
+def delivery_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reject counts by rule, reject rate and CRLF share per delivery batch and extract."""
+    return lines.quality_by_delivery(_landing(spark, source_dir))

@@ -143,3 +143,25 @@ UNION ALL SELECT 'gold', 'dim_customers', count(DISTINCT cst_id) FROM bound_cust
 UNION ALL SELECT 'gold', 'dim_products', count(DISTINCT prd_key_order) FROM new_prd
   WHERE nxt IS NULL AND prd_key_order IS NOT NULL
 UNION ALL SELECT 'gold', 'fact_sales', count(*) FROM bound_sales_details WHERE reason IS NULL"""
+
+DELIVERY_QUALITY_TREND = f"""WITH {BOUND_CTES},
+b AS (""" + "\nUNION ALL ".join(
+    f"SELECT batch_id, extract, reason FROM bound_{s.extract.lower()}" for s in BRONZE_SPECS) + r"""),
+c AS (SELECT batch_id, extract, count(*) AS data_lines,
+             count(*) FILTER (WHERE reason = 'field_count') AS field_count,
+             count(*) FILTER (WHERE reason = 'bad_number') AS bad_number,
+             count(*) FILTER (WHERE reason = 'bad_date') AS bad_date,
+             count(*) FILTER (WHERE reason = 'too_long') AS too_long,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+      FROM b GROUP BY 1, 2),
+f AS (SELECT batch_id, regexp_extract(file_path, '([^/]+)_[0-9]+\.csv$', 1) AS extract,
+             count(DISTINCT file_path) AS files,
+             count(*) FILTER (WHERE ends_with(line, chr(13))) AS crlf, count(*) AS n
+      FROM landing_lines GROUP BY 1, 2)
+SELECT f.batch_id, f.extract, f.files, coalesce(c.data_lines, 0) AS data_lines,
+       coalesce(c.field_count, 0) AS field_count, coalesce(c.bad_number, 0) AS bad_number,
+       coalesce(c.bad_date, 0) AS bad_date, coalesce(c.too_long, 0) AS too_long,
+       coalesce(c.rejected, 0) AS rejected,
+       CASE WHEN c.data_lines > 0 THEN c.rejected / c.data_lines END AS reject_rate,
+       f.crlf / f.n AS crlf_share
+FROM f LEFT JOIN c ON f.batch_id = c.batch_id AND f.extract = c.extract"""

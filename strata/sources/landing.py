@@ -144,3 +144,30 @@ def validate_files(landing: DataFrame) -> DataFrame:
 
 def spec_for(extract: str) -> TableSpec:
     return BY_EXTRACT[extract]
+
+
+def quality_by_delivery(landing: DataFrame) -> DataFrame:
+    """Per delivery batch and extract: files, data lines, rejected lines by rule, the
+    reject rate and the share of lines ending in CR. Tracks whether each source system
+    delivers cleaner files over time."""
+    lines = data_lines(landing)
+    rejected = None
+    for spec in BRONZE_SPECS:
+        part = bind_extract(lines, spec).select("batch_id", "extract", "reason")
+        rejected = part if rejected is None else rejected.unionByName(part)
+    per_rule = [F.count_if(F.col("reason") == r).cast("bigint").alias(r) for r in REASONS]
+    counts = rejected.groupBy("batch_id", "extract").agg(
+        F.count(F.lit(1)).alias("data_lines"), *per_rule,
+        F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rejected"))
+    files = landing.groupBy("batch_id", extract_name(F.col("file_path")).alias("extract")).agg(
+        F.countDistinct("file_path").alias("files"),
+        F.count_if(F.col("line").endswith("\r")).cast("bigint").alias("__crlf"),
+        F.count(F.lit(1)).alias("__all"))
+    return files.join(counts, ["batch_id", "extract"], "left").select(
+        "batch_id", "extract", "files",
+        F.coalesce("data_lines", F.lit(0).cast("bigint")).alias("data_lines"),
+        *[F.coalesce(r, F.lit(0).cast("bigint")).alias(r) for r in REASONS],
+        F.coalesce("rejected", F.lit(0).cast("bigint")).alias("rejected"),
+        F.when(F.col("data_lines") > 0, F.col("rejected") / F.col("data_lines"))
+        .alias("reject_rate"),
+        (F.col("__crlf") / F.col("__all")).alias("crlf_share"))

@@ -6,7 +6,8 @@ from tests.oracle import assert_same
 
 NAMES = ["ingest_sales_extract", "ingest_customer_extract", "reject_quarantine_summary",
          "validate_delivered_files", "load_bronze", "add_bronze_columns",
-         "restructure_bronze_table", "load_silver", "refresh_warehouse"]
+         "restructure_bronze_table", "load_silver", "refresh_warehouse",
+         "delivery_quality_trend"]
 
 
 @pytest.mark.parametrize("name", NAMES)
