@@ -1,10 +1,11 @@
 """Batch-by-batch processing of deliveries with restart and resume.
 
 Deliveries are processed whole and in increasing ``batch_id`` order. For each batch the
-files are parsed under the bronze rules and the good lines are merged into the customer,
-sales and product-history state tables; only then is the batch recorded as done. A job
-stopped at any point resumes at the first batch not recorded: a batch that was partly
-applied is applied again, which changes nothing because every merge is idempotent.
+files are parsed under the bronze rules and the good lines are merged into the customer
+and sales state tables (only the key blocks a batch touches are rewritten) and appended
+to the product history; only then is the batch recorded as done. A job stopped at any
+point resumes at the first batch not recorded: a batch that was partly applied is
+applied again, which changes nothing because every merge is idempotent.
 """
 
 from __future__ import annotations
@@ -40,11 +41,17 @@ class DeliveryProcessor:
     def initialize(self) -> None:
         """Seed the state tables from bronze once (batch 0)."""
         if not self.store.exists("silver", STATE["customers"]):
-            self.store.replace(inc.merge_customers(None, inc.customer_rows(
-                self.bronze["crm_cust_info"], None)), "silver", STATE["customers"])
+            inc.merge_into(self.store, "silver", STATE["customers"],
+                           inc.customer_rows(self.bronze["crm_cust_info"], None).where(
+                               F.col("cst_id").isNotNull()),
+                           ["cst_id"], inc.customer_order(), inc.id_block(F.col("cst_id")))
         if not self.store.exists("silver", STATE["sales"]):
-            self.store.replace(inc.merge_sales(None, inc.sales_rows(
-                self.bronze["crm_sales_details"], None)), "silver", STATE["sales"])
+            inc.merge_into(self.store, "silver", STATE["sales"],
+                           inc.sales_rows(self.bronze["crm_sales_details"], None).where(
+                               F.col("sls_ord_num").isNotNull()
+                               & F.col("sls_prd_key").isNotNull()),
+                           ["sls_ord_num", "sls_prd_key"], inc.sales_order(),
+                           inc.order_block(F.col("sls_ord_num")))
         if not self.store.exists("silver", STATE["products"]):
             self.store.replace(inc.product_rows(self.bronze["crm_prd_info"]), "silver",
                                STATE["products"])
@@ -69,16 +76,18 @@ class DeliveryProcessor:
                      for spec in (CUST_INFO, SALES_DETAILS, PRD_INFO)}
             good = {k: lines_mod.good_rows(b, lines_mod.spec_for(k), keep_source=True)
                     for k, b in bound.items()}
-            self.store.replace(inc.merge_customers(
-                self._state("customers"),
-                inc.customer_rows(None, good["cust_info"])), "silver", STATE["customers"])
-            self.store.replace(inc.merge_sales(
-                self._state("sales"), inc.sales_rows(None, good["sales_details"])),
-                "silver", STATE["sales"])
-            self.store.replace(inc.merge_products(
-                self._state("products"),
-                bound["prd_info"].where(F.col("reason").isNull())),
-                "silver", STATE["products"])
+            customers = inc.customer_rows(None, good["cust_info"]).where(
+                F.col("cst_id").isNotNull())
+            inc.merge_into(self.store, "silver", STATE["customers"], customers, ["cst_id"],
+                           inc.customer_order(), inc.id_block(F.col("cst_id")))
+            sales = inc.sales_rows(None, good["sales_details"]).where(
+                F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
+            inc.merge_into(self.store, "silver", STATE["sales"], sales,
+                           ["sls_ord_num", "sls_prd_key"], inc.sales_order(),
+                           inc.order_block(F.col("sls_ord_num")))
+            fresh = self.store.stage(inc.fresh_products(
+                self._state("products"), bound["prd_info"].where(F.col("reason").isNull())))
+            self.store.append(fresh, "silver", STATE["products"])
             rejected = lines_mod.reasons_by_file(lines).agg(
                 F.coalesce(F.sum("lines"), F.lit(0)).alias("n")).first()["n"]
             total = lines.count()

@@ -36,6 +36,45 @@ def merge_winners(state: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return untouched.unionByName(first_per_key(contested, keys, order))
 
 
+def merge_into(store, layer: str, name: str, batch: DataFrame, keys: Sequence[str],
+               order: Sequence[Column], block: Column, block_col: str = "key_block") -> None:
+    """Merge ``batch`` into a stored state table, rewriting only the touched blocks.
+
+    The state is partitioned by ``block``, a function of the key (so a key always lives
+    in the same block). Only the blocks the batch touches are read, merged and
+    overwritten; the rest of the table is not rewritten. The list of touched blocks is
+    bounded by the number of blocks, not by the data. A stop half-way leaves every block
+    either old or new, and reapplying the batch is harmless because the merge is
+    idempotent.
+    """
+    batch = batch.withColumn(block_col, block)
+    if not store.exists(layer, name):
+        store.replace(first_per_key(batch, keys, order), layer, name,
+                      partition_by=[block_col])
+        return
+    blocks = [r[0] for r in batch.select(block_col).distinct().collect()]
+    present = [b for b in blocks if b is not None]
+    in_blocks = F.col(block_col).isin(present) if present else F.lit(False)
+    if len(present) < len(blocks):
+        in_blocks = in_blocks | F.col(block_col).isNull()
+    state = store.table(layer, name).where(in_blocks)
+    merged = store.stage(merge_winners(state, batch, keys, order))
+    store.overwrite_partitions(merged, layer, name)
+
+
+def order_block(order_number: Column, size: int = 10_000) -> Column:
+    """Block of a sales key: the digits of the order number divided by ``size``. Order
+    numbers are issued in sequence, so a delivery touches mostly the newest blocks."""
+    digits = F.regexp_extract(order_number, r"[0-9]+", 0)
+    return F.when(digits != "", F.call_function("div", digits.try_cast("bigint"),
+                                                F.lit(size)))
+
+
+def id_block(key: Column, size: int = 10_000) -> Column:
+    """Block of a numeric key: the key divided by ``size``."""
+    return F.call_function("div", key, F.lit(size))
+
+
 def _with_lineage(df: DataFrame, columns: list[str], batch: Column, line: Column) -> DataFrame:
     return df.select(*columns, batch.cast("int").alias(BATCH), line.cast("int").alias(LINE))
 
@@ -120,11 +159,11 @@ def product_rows(bronze: DataFrame) -> DataFrame:
 LINE_ID = "source_line_id"
 
 
-def merge_products(history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Append delivered versions whose id is new: not in the history and not earlier in
-    the deliveries (by batch, file and line). NULL ids are always new, but a delivered
-    line already in the history (same line id) is never appended twice, so reapplying
-    a batch changes nothing."""
+def fresh_products(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Delivered versions to append: the first delivery of each new id (by batch, file
+    and line), ids absent from the history; NULL ids always count as new, but a
+    delivered line already in the history (same line id) is never added twice, so
+    reapplying a batch adds nothing."""
     w = Window.partitionBy("prd_id").orderBy("batch_id", "file_path", "line_no")
     first = delivered.withColumn("__rn", F.row_number().over(w)).where(
         F.col("prd_id").isNull() | (F.col("__rn") == 1))
@@ -133,9 +172,14 @@ def merge_products(history: DataFrame, delivered: DataFrame) -> DataFrame:
     applied = broadcast_if_small(history.select(F.col(LINE_ID).alias("line_id")).where(
         F.col("line_id").isNotNull()))
     fresh = first.join(known, "prd_id", "left_anti").join(applied, "line_id", "left_anti")
-    return history.unionByName(fresh.select(
+    return fresh.select(
         *PRD_INFO.columns, F.col("batch_id").cast("int").alias(BATCH),
-        F.col("line_no").cast("int").alias(LINE), F.col("line_id").cast("bigint").alias(LINE_ID)))
+        F.col("line_no").cast("int").alias(LINE), F.col("line_id").cast("bigint").alias(LINE_ID))
+
+
+def merge_products(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The history with the fresh delivered versions appended."""
+    return history.unionByName(fresh_products(history, delivered))
 
 
 def publish_products(history: DataFrame) -> DataFrame:

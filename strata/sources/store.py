@@ -44,7 +44,7 @@ class TableStore:
                            f"LOCATION '{self.root}/{layer}'")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
@@ -100,6 +100,25 @@ class TableStore:
             self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} ({ddl}) "
                            f"USING parquet LOCATION '{location}'")
 
+    def overwrite_partitions(self, df: DataFrame, layer: str, name: str) -> int:
+        """Replace only the partitions present in ``df`` of a partitioned table; the
+        other partitions stay untouched. Each partition is swapped when the job commits.
+        Returns the number of rows written."""
+        target = self.table(layer, name)
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        (df.select(*target.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .insertInto(self.qualified(layer, name)))
+        self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
+        return int(obs.get["rows"])
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a fresh staging folder under the root and read it back, so a
+        later write may replace the tables ``df`` was computed from."""
+        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def add_columns(self, layer: str, name: str, columns: dict[str, str]) -> None:
         """Append nullable columns in place; existing rows read NULL in them. Adding a
         column that already exists fails and leaves the table unchanged."""

@@ -75,3 +75,28 @@ def test_resume_after_stop_equals_one_run(spark, sf001):
     before = _rows(resumed.products())
     resumed.apply_batch(4)
     assert _rows(resumed.products()) == before
+
+
+def test_a_batch_rewrites_only_the_blocks_it_touches(spark, sf001):
+    import os
+    from strata.plans.deliveries import STATE
+    bronze = {s.table: read_table(spark, sf001, s.table) for s in BRONZE_SPECS}
+    landing = read_table(spark, sf001, "landing_lines").where(F.col("batch_id") <= 3)
+    store = TableStore(spark, tempfile.mkdtemp(), "blocks_test")
+    processor = DeliveryProcessor(store, landing, bronze)
+    processor.run(max_batches=2)
+
+    def files_by_block():
+        out = {}
+        for f in store.table("silver", STATE["sales"]).inputFiles():
+            out.setdefault(os.path.dirname(f), set()).add(os.path.basename(f))
+        return out
+
+    before = files_by_block()
+    touched = {r[0] for r in _good(spark, sf001, SALES_DETAILS, 3).select(
+        inc.order_block(F.col("sls_ord_num"))).distinct().collect()}
+    processor.run()
+    after = files_by_block()
+    unchanged = [d for d in before if not any(d.endswith(f"key_block={b}") for b in touched)]
+    assert unchanged and all(before[d] == after[d] for d in unchanged)
+    assert any(before.get(d) != after.get(d) for d in after if d not in unchanged)
