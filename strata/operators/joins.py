@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast and existence flags that never add rows."""
+"""Join helpers: existence flags that never add rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows for a side that may be broadcast on the strength of a count.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the side holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned unhinted
-    and Spark plans a shuffle join (adaptive execution may still broadcast it when the
-    measured size is under its threshold).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def flag_matches(df: DataFrame, key: Column, keys: DataFrame, key_col: str,
                  flag: str) -> DataFrame:

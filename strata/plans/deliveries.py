@@ -10,6 +10,8 @@ applied again, which changes nothing because every merge is idempotent.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,19 +80,33 @@ class DeliveryProcessor:
                     for k, b in bound.items()}
             customers = inc.customer_rows(None, good["cust_info"]).where(
                 F.col("cst_id").isNotNull())
-            inc.merge_into(self.store, "silver", STATE["customers"], customers, ["cst_id"],
-                           inc.customer_order(), inc.id_block(F.col("cst_id")))
             sales = inc.sales_rows(None, good["sales_details"]).where(
                 F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-            inc.merge_into(self.store, "silver", STATE["sales"], sales,
-                           ["sls_ord_num", "sls_prd_key"], inc.sales_order(),
-                           inc.order_block(F.col("sls_ord_num")))
-            fresh = self.store.stage(inc.fresh_products(
-                self._state("products"), bound["prd_info"].where(F.col("reason").isNull())))
-            self.store.append(fresh, "silver", STATE["products"])
-            rejected = lines_mod.reasons_by_file(lines).agg(
-                F.coalesce(F.sum("lines"), F.lit(0)).alias("n")).first()["n"]
-            total = lines.count()
+            delivered = bound["prd_info"].where(F.col("reason").isNull())
+
+            def merge_customers():
+                inc.merge_into(self.store, "silver", STATE["customers"], customers,
+                               ["cst_id"], inc.customer_order(), inc.id_block(F.col("cst_id")))
+
+            def merge_sales():
+                inc.merge_into(self.store, "silver", STATE["sales"], sales,
+                               ["sls_ord_num", "sls_prd_key"], inc.sales_order(),
+                               inc.order_block(F.col("sls_ord_num")))
+
+            def append_products():
+                fresh = self.store.stage(inc.fresh_products(self._state("products"), delivered))
+                self.store.append(fresh, "silver", STATE["products"])
+
+            # The three tables are independent: run their jobs side by side and wait for
+            # all of them before the batch counts as done.
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                for done in [pool.submit(f) for f in (merge_customers, merge_sales,
+                                                      append_products)]:
+                    done.result()
+            tally = lines.select(F.lit(1).alias("one")).agg(F.count("one").alias("n")) \
+                .crossJoin(lines_mod.reasons_by_file(lines).agg(
+                    F.coalesce(F.sum("lines"), F.lit(0)).alias("rejected"))).first()
+            total, rejected = tally["n"], tally["rejected"]
         finally:
             lines.unpersist()
         row = (batch_id, int(total), int(total - rejected), int(rejected), True)

@@ -5,8 +5,8 @@ winner is associative and idempotent, so applying deliveries one batch at a time
 the same table as applying them all at once, and reapplying a batch changes nothing.
 
 A batch only touches the keys it delivers: the state is split by the batch's key set
-(broadcast after a size check, a shuffle join otherwise), only the touched keys are
-re-ranked, and untouched rows pass through without moving.
+(adaptive execution broadcasts that set when its measured size is small), only the
+touched keys are re-ranked, and untouched rows pass through without moving.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small
 from strata.operators.rows import first_per_key
 from strata.plans import silver
 from strata.sources.specs import CUST_INFO, PRD_INFO
@@ -30,7 +29,7 @@ def merge_winners(state: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     """Merge ``batch`` into ``state``: one row per key, the first under ``order``."""
     if state is None:
         return first_per_key(batch, keys, order)
-    touched = broadcast_if_small(batch.select(*keys).distinct())
+    touched = batch.select(*keys).distinct()
     untouched = state.join(touched, list(keys), "left_anti")
     contested = state.join(touched, list(keys), "left_semi").unionByName(batch)
     return untouched.unionByName(first_per_key(contested, keys, order))
@@ -167,10 +166,9 @@ def fresh_products(history: DataFrame, delivered: DataFrame) -> DataFrame:
     w = Window.partitionBy("prd_id").orderBy("batch_id", "file_path", "line_no")
     first = delivered.withColumn("__rn", F.row_number().over(w)).where(
         F.col("prd_id").isNull() | (F.col("__rn") == 1))
-    known = broadcast_if_small(history.select("prd_id").where(
-        F.col("prd_id").isNotNull()).distinct())
-    applied = broadcast_if_small(history.select(F.col(LINE_ID).alias("line_id")).where(
-        F.col("line_id").isNotNull()))
+    known = history.select("prd_id").where(F.col("prd_id").isNotNull()).distinct()
+    applied = history.select(F.col(LINE_ID).alias("line_id")).where(
+        F.col("line_id").isNotNull())
     fresh = first.join(known, "prd_id", "left_anti").join(applied, "line_id", "left_anti")
     return fresh.select(
         *PRD_INFO.columns, F.col("batch_id").cast("int").alias(BATCH),
