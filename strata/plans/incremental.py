@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.operators.rows import first_per_key
 from strata.plans import silver
 from strata.sources.specs import CUST_INFO, PRD_INFO
+from strata.sources.store import TableStore
 
 BATCH = "source_batch"
 LINE = "source_line"
@@ -35,7 +36,7 @@ def merge_winners(state: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return untouched.unionByName(first_per_key(contested, keys, order))
 
 
-def merge_into(store, layer: str, name: str, batch: DataFrame, keys: Sequence[str],
+def merge_into(store: TableStore, layer: str, name: str, batch: DataFrame, keys: Sequence[str],
                order: Sequence[Column], block: Column, block_col: str = "key_block") -> None:
     """Merge ``batch`` into a stored state table, rewriting only the touched blocks.
 
