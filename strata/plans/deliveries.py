@@ -30,12 +30,18 @@ STATE = {"customers": "customers_state", "sales": "sales_state", "products": "pr
 
 
 class DeliveryProcessor:
-    """Applies deliveries from ``landing`` on top of the given bronze tables."""
+    """Applies deliveries from ``landing`` on top of the given bronze tables.
 
-    def __init__(self, store: TableStore, landing: DataFrame, bronze: dict[str, DataFrame]):
+    ``block_size`` sets how many customer ids or order numbers share a partition of
+    the state tables; raise it with the data so partitions stay large and few.
+    """
+
+    def __init__(self, store: TableStore, landing: DataFrame, bronze: dict[str, DataFrame],
+                 block_size: int = 10_000):
         self.store = store
         self.landing = landing
         self.bronze = bronze
+        self.block_size = block_size
 
     def _state(self, name: str) -> DataFrame:
         return self.store.table("silver", STATE[name])
@@ -46,14 +52,15 @@ class DeliveryProcessor:
             inc.merge_into(self.store, "silver", STATE["customers"],
                            inc.customer_rows(self.bronze["crm_cust_info"], None).where(
                                F.col("cst_id").isNotNull()),
-                           ["cst_id"], inc.customer_order(), inc.id_block(F.col("cst_id")))
+                           ["cst_id"], inc.customer_order(),
+                           inc.id_block(F.col("cst_id"), self.block_size))
         if not self.store.exists("silver", STATE["sales"]):
             inc.merge_into(self.store, "silver", STATE["sales"],
                            inc.sales_rows(self.bronze["crm_sales_details"], None).where(
                                F.col("sls_ord_num").isNotNull()
                                & F.col("sls_prd_key").isNotNull()),
                            ["sls_ord_num", "sls_prd_key"], inc.sales_order(),
-                           inc.order_block(F.col("sls_ord_num")))
+                           inc.order_block(F.col("sls_ord_num"), self.block_size))
         if not self.store.exists("silver", STATE["products"]):
             self.store.replace(inc.product_rows(self.bronze["crm_prd_info"]), "silver",
                                STATE["products"])
@@ -86,12 +93,13 @@ class DeliveryProcessor:
 
             def merge_customers():
                 inc.merge_into(self.store, "silver", STATE["customers"], customers,
-                               ["cst_id"], inc.customer_order(), inc.id_block(F.col("cst_id")))
+                               ["cst_id"], inc.customer_order(),
+                           inc.id_block(F.col("cst_id"), self.block_size))
 
             def merge_sales():
                 inc.merge_into(self.store, "silver", STATE["sales"], sales,
                                ["sls_ord_num", "sls_prd_key"], inc.sales_order(),
-                               inc.order_block(F.col("sls_ord_num")))
+                               inc.order_block(F.col("sls_ord_num"), self.block_size))
 
             def append_products():
                 fresh = self.store.stage(inc.fresh_products(self._state("products"), delivered))

@@ -42,22 +42,22 @@ def merge_into(store: TableStore, layer: str, name: str, batch: DataFrame, keys:
 
     The state is partitioned by ``block``, a function of the key (so a key always lives
     in the same block). Only the blocks the batch touches are read, merged and
-    overwritten; the rest of the table is not rewritten. The list of touched blocks is
-    bounded by the number of blocks, not by the data. A stop half-way leaves every block
-    either old or new, and reapplying the batch is harmless because the merge is
-    idempotent.
+    overwritten; the rest of the table is not rewritten. The state is restricted to the
+    touched blocks with a semi-join on the batch's block set, which dynamic partition
+    pruning turns into a partition filter on the scan (no list goes through the driver).
+    A stop half-way leaves every block either old or new, and reapplying the batch is
+    harmless because the merge is idempotent. Choose the block size so that a block holds
+    from a few hundred thousand to a few million rows.
     """
     batch = batch.withColumn(block_col, block)
     if not store.exists(layer, name):
         store.replace(first_per_key(batch, keys, order), layer, name,
                       partition_by=[block_col])
         return
-    blocks = [r[0] for r in batch.select(block_col).distinct().collect()]
-    present = [b for b in blocks if b is not None]
-    in_blocks = F.col(block_col).isin(present) if present else F.lit(False)
-    if len(present) < len(blocks):
-        in_blocks = in_blocks | F.col(block_col).isNull()
-    state = store.table(layer, name).where(in_blocks)
+    blocks = batch.select(block_col).distinct()
+    state = store.table(layer, name).join(
+        blocks, store.table(layer, name)[block_col].eqNullSafe(blocks[block_col]),
+        "left_semi")
     merged = store.stage(merge_winners(state, batch, keys, order))
     store.overwrite_partitions(merged, layer, name)
 
