@@ -43,8 +43,10 @@ def merge_into(store: TableStore, layer: str, name: str, batch: DataFrame, keys:
     The state is partitioned by ``block``, a function of the key (so a key always lives
     in the same block). Only the blocks the batch touches are read, merged and
     overwritten; the rest of the table is not rewritten. The state is restricted to the
-    touched blocks with a semi-join on the batch's block set, which dynamic partition
-    pruning turns into a partition filter on the scan (no list goes through the driver).
+    touched blocks with an equi semi-join on the batch's block set; with the batch cut
+    from its delivery by an equality filter, dynamic partition pruning turns the join
+    into a partition filter on the scan (no list goes through the driver). ``block``
+    must never be NULL.
     A stop half-way leaves every block either old or new, and reapplying the batch is
     harmless because the merge is idempotent. Choose the block size so that a block holds
     from a few hundred thousand to a few million rows.
@@ -55,19 +57,20 @@ def merge_into(store: TableStore, layer: str, name: str, batch: DataFrame, keys:
                       partition_by=[block_col])
         return
     blocks = batch.select(block_col).distinct()
-    state = store.table(layer, name).join(
-        blocks, store.table(layer, name)[block_col].eqNullSafe(blocks[block_col]),
-        "left_semi")
+    state = store.table(layer, name).join(blocks, block_col, "left_semi")
     merged = store.stage(merge_winners(state, batch, keys, order))
     store.overwrite_partitions(merged, layer, name)
 
 
 def order_block(order_number: Column, size: int = 10_000) -> Column:
-    """Block of a sales key: the digits of the order number divided by ``size``. Order
-    numbers are issued in sequence, so a delivery touches mostly the newest blocks."""
+    """Block of a sales key: the digits of the order number divided by ``size``, -1 for
+    an order number without digits (a block is never NULL, so the partition filter is a
+    plain equality). Order numbers are issued in sequence, so a delivery touches mostly
+    the newest blocks."""
     digits = F.regexp_extract(order_number, r"[0-9]+", 0)
-    return F.when(digits != "", F.call_function("div", digits.try_cast("bigint"),
-                                                F.lit(size)))
+    block = F.when(digits != "", F.call_function("div", digits.try_cast("bigint"),
+                                                 F.lit(size)))
+    return F.coalesce(block, F.lit(-1).cast("bigint"))
 
 
 def id_block(key: Column, size: int = 10_000) -> Column:
