@@ -307,20 +307,27 @@ FROM g""")
 
 SALES_PIVOT_YEAR_CATEGORY = gold("""
 SELECT CAST(year(order_date) AS INTEGER) AS order_year,
-       CAST(coalesce(sum(CASE WHEN category = 'Bikes' THEN sales_amount END), 0) AS BIGINT) AS bikes,
-       CAST(coalesce(sum(CASE WHEN category = 'Components' THEN sales_amount END), 0) AS BIGINT) AS components,
-       CAST(coalesce(sum(CASE WHEN category = 'Clothing' THEN sales_amount END), 0) AS BIGINT) AS clothing,
-       CAST(coalesce(sum(CASE WHEN category = 'Accessories' THEN sales_amount END), 0) AS BIGINT) AS accessories,
-       CAST(coalesce(sum(CASE WHEN category NOT IN ('Bikes', 'Components', 'Clothing', 'Accessories', 'n/a')
-                        THEN sales_amount END), 0) AS BIGINT) AS other,
-       CAST(coalesce(sum(CASE WHEN category = 'n/a' THEN sales_amount END), 0) AS BIGINT) AS not_available,
+       CAST(coalesce(sum(CASE WHEN category = 'Bikes' THEN sales_amount END), 0)
+            AS BIGINT) AS bikes,
+       CAST(coalesce(sum(CASE WHEN category = 'Components' THEN sales_amount END), 0)
+            AS BIGINT) AS components,
+       CAST(coalesce(sum(CASE WHEN category = 'Clothing' THEN sales_amount END), 0)
+            AS BIGINT) AS clothing,
+       CAST(coalesce(sum(CASE WHEN category = 'Accessories' THEN sales_amount END), 0)
+            AS BIGINT) AS accessories,
+       CAST(coalesce(sum(CASE WHEN category NOT IN ('Bikes', 'Components', 'Clothing',
+                                                    'Accessories', 'n/a')
+                         THEN sales_amount END), 0) AS BIGINT) AS other,
+       CAST(coalesce(sum(CASE WHEN category = 'n/a' THEN sales_amount END), 0)
+            AS BIGINT) AS not_available,
        CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total
 FROM fact_cat WHERE order_date IS NOT NULL GROUP BY 1""")
 
 DAILY_SALES_CALENDAR = gold(f"""
 WITH d AS (SELECT order_date AS day, count(*) AS lines, {S0} AS total_sales
            FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1),
-c AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+c AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM d)
 SELECT c.day, coalesce(d.lines, 0) AS lines, coalesce(d.total_sales, 0) AS total_sales,
        CAST(sum(coalesce(d.total_sales, 0)) OVER (ORDER BY c.day
             RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS trailing_7d
