@@ -94,10 +94,13 @@ def total_of(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
 
 
+def shares(counts: str) -> Column:
+    return let(F.nullif(total_of(F.col(counts)), F.lit(0.0)), lambda total: F.transform(counts, lambda c: c / total)).alias(counts)
+
+
 def typical(name: str, size: int) -> Column:
     """The median share of every bin, scaled to add up to 1."""
-    share = [F.get(name, F.lit(i)) / F.nullif(total_of(F.col(name)), F.lit(0.0)) for i in range(size)]
-    middle = F.array(*[F.coalesce(F.percentile_approx(s, 0.5, 500), F.lit(0.0)) for s in share])
+    middle = F.array(*[F.coalesce(F.percentile_approx(F.get(name, F.lit(i)), 0.5, 500), F.lit(0.0)) for i in range(size)])
     return let(middle, lambda m: F.transform(m, lambda x: F.coalesce(
         x / F.nullif(total_of(m), F.lit(0.0)), F.lit(0.0))))
 
@@ -114,7 +117,8 @@ def judge_texts(df: DataFrame, id_col: str = "doc_id", text: str = "text", lang:
     """
     counted = written(histograms(df.select(F.col(f"`{id_col}`").alias(id_col), F.col(f"`{text}`").alias("__text"),
                                            F.col(f"`{lang}`").alias("__lang")), "__text").drop("__text"), "histograms")
-    references = (counted.where((F.col("n_words") >= min_words) & F.col("__lang").isNotNull()).groupBy("__lang")
+    references = (counted.where((F.col("n_words") >= min_words) & F.col("__lang").isNotNull())
+                  .select("__lang", shares("chars"), shares("common")).groupBy("__lang")
                   .agg(typical("chars", 5).alias("chars"), typical("common", len(COMMON_WORDS) + 1).alias("common"))
                   .agg(F.collect_list(F.struct("chars", "common")).alias("__references")))
     nearest = lambda column: F.coalesce(F.array_min(F.transform(
