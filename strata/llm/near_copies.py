@@ -5,9 +5,12 @@ document's shingles. Bands of four values put similar documents into common buck
 Documents of a bucket become linked only after their full shingle sets are compared, and
 the links form components.
 
-Equal sets are merged first. Then a bucket's documents are compared with its smallest one,
-and only documents that are still apart are compared with each other. So groups of many
-copies cost a few comparisons a document, and no link between components is left out.
+Equal sets are merged first. Then a bucket's documents are compared with the one that keeps
+most company in all its buckets, which is the typical member of a group of copies. Only
+documents that are still apart are compared with each other. So groups of many copies cost a
+few comparisons a document, and no link between components is left out. Where a bucket holds
+a crowd of documents that are still apart, such as those that share one passage, more and
+longer bands sort out the pairs worth comparing.
 """
 
 from __future__ import annotations
@@ -22,10 +25,11 @@ from pyspark.sql import functions as F
 from strata.llm.components import components
 from strata.llm.shared import utf8_parts, written
 
-BANDS, ROWS = 32, 4
-HASHES = BANDS * ROWS // 2
+BANDS = (32, 4)  # buckets of a document, values in each
+FINE_BANDS = (200, 12)
+CROWD = 50
 DRAW = np.random.default_rng(20_240_607)
-MULTIPLIERS = DRAW.integers(1 << 62, 1 << 63, HASHES, np.uint64) | np.uint64(1)
+MULTIPLIERS = DRAW.integers(1 << 62, 1 << 63, FINE_BANDS[0] * FINE_BANDS[1] // 2, np.uint64) | np.uint64(1)
 BYTES = DRAW.integers(1, 1 << 63, 256, np.uint64)
 BYTES[65:91] = BYTES[97:123]  # A-Z count as a-z
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -80,30 +84,31 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
     return out
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """Bucket keys of non-empty sets, ``BANDS`` for each."""
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
+    """The keys of the ``bands`` buckets of each set; sets must not be empty."""
+    hashes = bands * rows // 2
     sizes = np.array([len(s) for s in sets])
     values, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
-    signature = np.empty((2 * HASHES, len(sets)), np.uint64)
-    for k, multiplier in enumerate(MULTIPLIERS):
+    signature = np.empty((2 * hashes, len(sets)), np.uint64)
+    for k, multiplier in enumerate(MULTIPLIERS[:hashes]):
         hashed = values * multiplier
         signature[k] = np.minimum.reduceat(hashed, starts)
-        signature[HASHES + k] = np.maximum.reduceat(hashed, starts)
-    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(sets), axis=1)
-    for row in range(ROWS):
-        keys = mixed(keys * BASE + signature[row * BANDS:(row + 1) * BANDS])
+        signature[hashes + k] = np.maximum.reduceat(hashed, starts)
+    keys = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], len(sets), axis=1)
+    for row in range(rows):
+        keys = mixed(keys * BASE + signature[row * bands:(row + 1) * bands])
     return keys.T
 
 
-def sketches(documents: DataFrame, width: int) -> DataFrame:
+def sketches(documents: DataFrame, width: int, bands: tuple[int, int] = BANDS) -> DataFrame:
     """Id, set size, a digest of the set, and bucket keys (none for texts without words)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, offsets, data in utf8_parts(batch.column("text"), 1 << 20):
                 sets = shingle_sets(data, offsets, width)
                 full = np.array([len(s) > 0 for s in sets])
-                keys = band_keys([s for s in sets if len(s)]) if full.any() else np.zeros((0, BANDS), np.uint64)
-                ends = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
+                keys = band_keys([s for s in sets if len(s)], *bands) if full.any() else np.zeros((0, bands[0]), np.uint64)
+                ends = np.concatenate([[0], np.cumsum(full * bands[0])]).astype(np.int32)
                 digest = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (
                     lambda s: s.sum(dtype=np.uint64), lambda s: np.bitwise_xor.reduce(mixed(s * BASE), initial=np.uint64(0)))]
                 yield pa.record_batch({
@@ -144,12 +149,17 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
                      .select("doc_id", "first"), "copies")
 
     keyed = known.join(copies, "doc_id", "left_anti").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    centres = keyed.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = written(keyed.join(centres, "bucket"), "buckets")
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = written(keyed.join(shared, "bucket"), "buckets")
+    known_by = crowded.groupBy("doc_id").agg(F.sum("n").alias("company")).select(
+        "doc_id", F.struct("company", (-F.col("doc_id")).alias("minus_id")).alias("rank"))
+    centres = crowded.join(known_by, "doc_id").groupBy("bucket").agg(F.max("rank").alias("centre"))
+    buckets = written(crowded.join(centres, "bucket").drop("n"), "buckets")
     texts = written(documents.join(buckets.select("doc_id").distinct(), "doc_id"), "texts")
 
-    to_centre = buckets.where("doc_id > centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
-    tested = written(to_centre.groupBy("a").agg(F.min("b").alias("b")), "pairs")
+    with_centre = lambda rows: rows.select(F.greatest("doc_id", -F.col("centre.minus_id")).alias("a"),
+                                           F.least("doc_id", -F.col("centre.minus_id")).alias("b")).where("a > b").distinct()
+    tested = written(with_centre(buckets.groupBy("doc_id").agg(F.max("centre").alias("centre"))), "pairs")
     edges = written(linked(tested, texts, width, percent), "links")
     found = components(edges)
 
@@ -160,15 +170,20 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
         return (both.where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
                 .join(tested, ["a", "b"], "left_anti"))
 
-    more = written(apart(to_centre.distinct()), "pairs")
+    more = written(apart(with_centre(buckets)), "pairs")
     tested = tested.union(more)
     edges = edges.union(written(linked(more, texts, width, percent), "links"))
     found = components(edges)
 
-    placed = buckets.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_rows = written(placed.join(mixed_buckets.select("bucket"), "bucket"), "open")
+    component = F.coalesce("component", "doc_id").alias("component")
+    placed = lambda rows: rows.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "n_shingles", component)
+    mixed_buckets = (placed(buckets).groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
+                     .where("least < most").select("bucket", "n"))
+    still = written(placed(buckets).join(mixed_buckets, "bucket"), "open")
+    crowd = texts.join(still.where(F.col("n") > CROWD).select("doc_id").distinct(), "doc_id")
+    fine = written(sketches(crowd, width, FINE_BANDS).select("doc_id", "n_shingles", F.explode("bands").alias("bucket")), "fine")
+    fine = fine.join(fine.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "bucket")
+    open_rows = written(still.where(F.col("n") <= CROWD).drop("n").unionByName(placed(fine)), "open")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = (x.join(y, F.expr("x.bucket = y.bucket and x.doc_id > y.doc_id and x.component != y.component"
                              f" and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"))
