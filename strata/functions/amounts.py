@@ -11,9 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def negated(amount: Column) -> Column:
+    """The amount with its sign changed; NULL for the smallest BIGINT, which has no counterpart."""
+    return F.try_subtract(F.lit(0).cast("bigint"), amount)
+
+
 def expected_sales(quantity: Column, price: Column) -> Column:
     """quantity x |price|; NULL when either is NULL or the product overflows."""
-    return F.try_multiply(quantity, F.abs(price))
+    return F.try_multiply(quantity, F.when(price < 0, negated(price)).otherwise(price))
 
 
 def repair_sales(sales: Column, quantity: Column, price: Column) -> Column:
@@ -32,5 +37,6 @@ def repair_price(sales: Column, quantity: Column, price: Column) -> Column:
 
     The derived price is NULL when quantity is 0 or NULL or sales is NULL.
     """
-    derived = F.call_function("div", sales, F.nullif(quantity, F.lit(0)))
+    derived = F.when(quantity == -1, negated(sales)).otherwise(
+        F.call_function("div", sales, F.when(~quantity.isin(0, -1), quantity)))
     return F.when(price > 0, price).otherwise(derived)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import run_dir
 from strata.streaming import deliveries as streams
 
-LANDING_FILE = "landing_lines.parquet"
+LANDING_FILE = "landing_lines.parquet*"
 
 
 def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:

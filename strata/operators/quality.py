@@ -35,10 +35,10 @@ def length_violation(c: Column, n: int) -> Column:
 
 
 def consistency_violation(sales: Column, quantity: Column, price: Column) -> Column:
-    """Any amount missing or not positive, or sales != quantity x price."""
+    """Any amount missing or not positive, or sales != quantity x price (also if that overflows)."""
     broken = (sales.isNull() | quantity.isNull() | price.isNull()
               | (sales <= 0) | (quantity <= 0) | (price <= 0)
-              | (sales != quantity * price))
+              | ~sales.eqNullSafe(F.try_multiply(quantity, price)))
     return F.coalesce(broken, F.lit(False))
 
 

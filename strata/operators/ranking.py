@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from strata.sources.tables import written
 
 def _slices(df: DataFrame, slices: int | None) -> int:
     """Number of range slices: as many as shuffle partitions unless given."""
@@ -51,8 +51,9 @@ def value_prefix(df: DataFrame, value: str, measures: dict[str, Column] | None =
     sums = ["rows_at"] + [f"{name}_at" for name in measures]
 
     order = [F.col(g).asc_nulls_last() for g in groups] + [_order_expr(value, descending)]
-    sliced = distinct.repartitionByRange(_slices(df, slices), *order).withColumn(
-        "__slice", F.spark_partition_id())
+    # written once: every use below must see the same slices
+    sliced = written(distinct.repartitionByRange(_slices(df, slices), *order).withColumn(
+        "__slice", F.spark_partition_id()), "slices")
 
     slice_totals = sliced.groupBy("__slice", *groups).agg(
         *[F.sum(c).alias(f"{c}__slice") for c in sums])

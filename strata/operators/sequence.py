@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.tables import written
+
 SLICE = "__seq_slice"
 
 
@@ -38,8 +40,9 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     keys = list(keys)
     key_order = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = df.repartitionByRange(_slices(df, slices), *key_order, *order) \
-        .withColumn(SLICE, F.spark_partition_id())
+    # written once: every use below must see the same slices
+    ranged = written(df.repartitionByRange(_slices(df, slices), *key_order, *order)
+                     .withColumn(SLICE, F.spark_partition_id()), "slices")
     piece = Window.partitionBy(SLICE, *keys).orderBy(*order)
     whole = Window.partitionBy(SLICE, *keys)
     cols = [F.row_number().over(piece).alias("__pos"),

@@ -44,17 +44,19 @@ class DeliveryProcessor:
         self.block_size = block_size
 
     def _state(self, name: str) -> DataFrame:
-        return self.store.table("silver", STATE[name])
+        if name == "products":
+            return self.store.table("silver", STATE[name])
+        return self.store.blocks("silver", STATE[name])
 
     def initialize(self) -> None:
         """Seed the state tables from bronze once (batch 0)."""
-        if not self.store.exists("silver", STATE["customers"]):
+        if not self.store.has_blocks("silver", STATE["customers"]):
             inc.merge_into(self.store, "silver", STATE["customers"],
                            inc.customer_rows(self.bronze["crm_cust_info"], None).where(
                                F.col("cst_id").isNotNull()),
                            ["cst_id"], inc.customer_order(),
                            inc.id_block(F.col("cst_id"), self.block_size))
-        if not self.store.exists("silver", STATE["sales"]):
+        if not self.store.has_blocks("silver", STATE["sales"]):
             inc.merge_into(self.store, "silver", STATE["sales"],
                            inc.sales_rows(self.bronze["crm_sales_details"], None).where(
                                F.col("sls_ord_num").isNotNull()

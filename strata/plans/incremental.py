@@ -40,26 +40,18 @@ def merge_into(store: TableStore, layer: str, name: str, batch: DataFrame, keys:
                order: Sequence[Column], block: Column, block_col: str = "key_block") -> None:
     """Merge ``batch`` into a stored state table, rewriting only the touched blocks.
 
-    The state is partitioned by ``block``, a function of the key (so a key always lives
-    in the same block). Only the blocks the batch touches are read, merged and
-    overwritten; the rest of the table is not rewritten. The state is restricted to the
-    touched blocks with an equi semi-join on the batch's block set; with the batch cut
-    from its delivery by an equality filter, dynamic partition pruning turns the join
-    into a partition filter on the scan (no list goes through the driver). ``block``
-    must never be NULL.
-    A stop half-way leaves every block either old or new, and reapplying the batch is
-    harmless because the merge is idempotent. Choose the block size so that a block holds
-    from a few hundred thousand to a few million rows.
+    A block is a function of the key, so a key always lives in the same one, and is never
+    NULL. Only the blocks that the batch touches are read, merged and written again. They
+    change all at once: a stop half-way leaves the old table, and reapplying a batch changes
+    nothing. Choose the block size so that a block holds from a few hundred thousand to a
+    few million rows.
     """
     batch = batch.withColumn(block_col, block)
-    if not store.exists(layer, name):
-        store.replace(first_per_key(batch, keys, order), layer, name,
-                      partition_by=[block_col])
-        return
-    blocks = batch.select(block_col).distinct()
-    state = store.table(layer, name).join(blocks, block_col, "left_semi")
-    merged = store.stage(merge_winners(state, batch, keys, order))
-    store.overwrite_partitions(merged, layer, name)
+    if store.has_blocks(layer, name):
+        merged = merge_winners(store.blocks(layer, name, batch.select(block_col).distinct()), batch, keys, order)
+    else:
+        merged = first_per_key(batch, keys, order)
+    store.replace_blocks(merged, layer, name, block_col)
 
 
 def order_block(order_number: Column, size: int = 10_000) -> Column:

@@ -585,9 +585,13 @@ def approx_order_value_quantiles(fact: DataFrame, customers: DataFrame,
 def sample_sales_by_category(fact: DataFrame, products: DataFrame, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
     """Bernoulli sample: every line is kept independently with probability
-    ``fraction``, which samples each category at that rate. Reproducible for a seed
-    and an input layout."""
+    ``fraction``, which samples each category at that rate. The draw is a hash of the
+    line, its copy number and the seed, so the same lines give the same sample however
+    Spark arranges them."""
     shaped = _with_category(fact, products).select(
         "order_number", "product_number", "customer_id", "order_date", "sales_amount",
         "quantity", "price", "category")
-    return shaped.where(F.rand(seed) < fraction)
+    copies = shaped.groupBy(*shaped.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    draw = F.pmod(F.xxhash64(*shaped.columns, "__copy", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    return (copies.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "__copies")))
+            .where(draw < fraction).select(*shaped.columns))

@@ -12,12 +12,14 @@ Old versions are left in place; removing them is an operator's decision.
 
 from __future__ import annotations
 
+import json
 import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold", "quality", "audit")
 
@@ -53,8 +55,7 @@ class TableStore:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{layer}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, df: DataFrame, layer: str, name: str,
-                partition_by: list[str] | None = None) -> int:
+    def replace(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace a table with ``df``; returns the number of rows written.
 
         The rows are counted while writing (an observed metric), not by a second scan.
@@ -64,29 +65,33 @@ class TableStore:
         self.ensure_layers([layer])
         location = self._new_location(layer, name)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         rows = int(obs.get["rows"])
-        self._point(layer, name, location, df.schema, partition_by)
+        self._point(layer, name, location, df.schema)
         return rows
 
-    def _point(self, layer, name, location, schema, partition_by) -> None:
-        target = self.qualified(layer, name)
-        if self.exists(layer, name):
-            current = self.table(layer, name).schema
-            if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in schema]:
-                self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
-                self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
-                return
-            self.spark.sql(f"DROP TABLE {target}")
+    def _create(self, layer: str, name: str, location: str, schema) -> None:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {target} ({ddl}) USING parquet{parts} "
-                       f"LOCATION '{location}'")
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {target}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} ({ddl}) USING parquet LOCATION '{location}'")
+
+    def _point(self, layer: str, name: str, location: str, schema) -> None:
+        """Show the content of ``location`` as the table. If that fails, the old table comes back."""
+        if not self.exists(layer, name):
+            self._create(layer, name, location, schema)
+            return
+        target, current = self.qualified(layer, name), self.table(layer, name).schema
+        if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in schema]:
+            self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
+            return
+        before = next(r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()
+                      if r["col_name"] == "Location")
+        self.spark.sql(f"DROP TABLE {target}")
+        try:
+            self._create(layer, name, location, schema)
+        except Exception:
+            self._create(layer, name, before, current)
+            raise
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows (each append commits as a whole, so readers never see half)."""
@@ -100,17 +105,38 @@ class TableStore:
             self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} ({ddl}) "
                            f"USING parquet LOCATION '{location}'")
 
-    def overwrite_partitions(self, df: DataFrame, layer: str, name: str) -> int:
-        """Replace only the partitions present in ``df`` of a partitioned table; the
-        other partitions stay untouched. Each partition is swapped when the job commits.
-        Returns the number of rows written."""
-        target = self.table(layer, name)
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        (df.select(*target.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .insertInto(self.qualified(layer, name)))
-        self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
-        return int(obs.get["rows"])
+    def has_blocks(self, layer: str, name: str) -> bool:
+        return self.exists(layer, f"{name}_blocks")
+
+    def blocks(self, layer: str, name: str, only: DataFrame | None = None) -> DataFrame:
+        """A table kept in blocks, or only those blocks whose number is in ``only``.
+
+        The table ``<name>_blocks`` says where the current version of each block lies.
+        """
+        places = self.table(layer, f"{name}_blocks")
+        if only is not None:
+            places = places.join(only.toDF("block"), "block", "left_semi")
+        rows = places.collect()  # one row for each block
+        schema = T.StructType.fromJson(json.loads(self.table(layer, f"{name}_blocks").first()["schema"]))
+        if not rows:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{r['location']}/block={r['block']}" for r in rows])
+
+    def replace_blocks(self, df: DataFrame, layer: str, name: str, block_col: str) -> None:
+        """Replace the blocks present in ``df``; all others stay as they are.
+
+        The new blocks are written beside the old ones. Replacing the small table of
+        locations then switches all of them at once, so a stop at any point leaves the
+        table either old or new.
+        """
+        location = self._new_location(layer, name)
+        (df.withColumn("block", F.col(block_col).cast("bigint")).repartition("block")
+         .write.partitionBy("block").parquet(location))
+        fresh = self.spark.read.parquet(location).select(F.col("block").cast("bigint")).distinct()
+        places = fresh.select("block", F.lit(location).alias("location"), F.lit(df.schema.json()).alias("schema"))
+        if self.has_blocks(layer, name):
+            places = self.table(layer, f"{name}_blocks").join(fresh, "block", "left_anti").unionByName(places)
+        self.replace(places.coalesce(1), layer, f"{name}_blocks")
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to a fresh staging folder under the root and read it back, so a

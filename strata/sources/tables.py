@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from strata.session import run_dir
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -18,18 +20,16 @@ def known_schemas() -> dict[str, T.StructType]:
     return schemas
 
 
-def spread(df: DataFrame, min_files: int | None = None) -> DataFrame:
-    """Spread a table stored in fewer files than the cluster has cores.
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the folder that all executors share and read it back.
 
-    A table held in one small Parquet file is read by a single task, which would then
-    run every projection after it (the regex parsing of the cleansing rules) alone.
-    Such a table is redistributed round-robin first. A large table stored as many files
-    is left as it is. The check lists files only; nothing is planned or read.
+    Later steps then neither recompute it nor depend on an executor that may be lost. The
+    files stay for as long as results may read them; the retention rule of that folder
+    removes them.
     """
-    target = min_files or df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < target:
-        return df.repartition(target)
-    return df
+    path = f"{run_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     schema = known_schemas().get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return spread(reader.parquet(table_path(source_dir, name)))
+    return reader.parquet(table_path(source_dir, name))
 
 
 def read_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

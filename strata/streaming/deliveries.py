@@ -21,12 +21,12 @@ SALES_FILES = "/sales_details_"
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                    files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered lines as a stream of Parquet files in ``folder`` matching ``pattern``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Delivered lines as a stream of the Parquet files, or folders of them, in ``folder`` that match ``pattern``."""
+    schema = spark.read.parquet(f"{folder}/{pattern}").schema
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def _sales_lines(stream: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def test_a_batch_rewrites_only_the_blocks_it_touches(spark, sf001):
 
     def files_by_block():
         out = {}
-        for f in store.table("silver", STATE["sales"]).inputFiles():
+        for f in store.blocks("silver", STATE["sales"]).inputFiles():
             out.setdefault(os.path.dirname(f), set()).add(os.path.basename(f))
         return out
 
@@ -97,6 +97,8 @@ def test_a_batch_rewrites_only_the_blocks_it_touches(spark, sf001):
         inc.order_block(F.col("sls_ord_num"))).distinct().collect()}
     processor.run()
     after = files_by_block()
-    unchanged = [d for d in before if not any(d.endswith(f"key_block={b}") for b in touched)]
+    number = lambda files: {d.rsplit("=", 1)[1] for d in files}
+    assert number(before) <= number(after)
+    unchanged = [d for d in before if not any(d.endswith(f"/block={b}") for b in touched)]
     assert unchanged and all(before[d] == after[d] for d in unchanged)
     assert any(before.get(d) != after.get(d) for d in after if d not in unchanged)

@@ -1,12 +1,9 @@
-import tempfile
+import os
 
-from strata.sources.tables import read_table, spread
+from strata.sources.tables import read_table
 
 
-def test_single_file_tables_are_spread_and_many_file_tables_are_not(spark, sf001):
-    one = read_table(spark, sf001, "crm_sales_details")
-    assert one.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    folder = tempfile.mkdtemp(prefix="strata-files-")
-    spark.range(1000).repartition(16).write.mode("overwrite").parquet(folder + "/t")
-    many = spark.read.parquet(folder + "/t")
-    assert spread(many, min_files=4) is many
+def test_reading_a_table_adds_no_shuffle(spark, sf001):
+    df = read_table(spark, sf001, "crm_sales_details")
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    assert os.path.basename(df.inputFiles()[0]) == "crm_sales_details.parquet"
