@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: written tables and raw text buffers."""
+"""Helpers shared by the corpus operators: tables, samples and raw text buffers."""
 
 from __future__ import annotations
 
@@ -9,25 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import run_dir
+from strata.sources.tables import written
+
+__all__ = ["corpus_table", "sample_per_class", "utf8_parts", "written"]
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the folder that all executors share and read it back.
-
-    Later steps then neither recompute it nor depend on an executor that may be lost.
-    The files stay for as long as results may read them; the retention rule of the
-    checkpoint folder removes them.
-    """
-    path = f"{run_dir(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def utf8_parts(texts: pa.Array, most: int = 1 << 22, rows: int = 2048) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts as ``(first row, offsets, bytes)``, a null text being empty.
 
