@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.model import Model
+from strata.jobs.model import Model, published
 from strata.plans import reports
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension: cleansed CRM customers with ERP birth date and country."""
-    return Model(spark, source_dir).dim_customers
+    return published(Model(spark, source_dir).dim_customers, "gold", "dim_customers")
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension: current version per product number with its category."""
-    return Model(spark, source_dir).dim_products
+    return published(Model(spark, source_dir).dim_products, "gold", "dim_products")
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: one row per cleansed sales line with found-flags."""
-    return Model(spark, source_dir).fact_sales
+    return published(Model(spark, source_dir).fact_sales, "gold", "fact_sales")
 
 
 def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:

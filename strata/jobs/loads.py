@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.jobs.model import new_store
 from strata.plans import pipeline
 from strata.plans.audit import AuditLog
 from strata.plans.restructure import restructure_table, sales_restructure_columns
@@ -18,15 +19,9 @@ from strata.plans.silver import DEFAULT_AS_OF
 from strata.session import run_dir
 from strata.sources import landing as lines
 from strata.sources.specs import BRONZE_SPECS, CUST_INFO, SALES_DETAILS
-from strata.sources.store import TableStore
 from strata.sources.tables import read_table
 
 
-def new_store(spark: SparkSession, purpose: str) -> TableStore:
-    prefix = f"{purpose}_{uuid.uuid4().hex[:8]}"
-    return TableStore(spark, run_dir(spark, purpose), prefix)
-
-
 def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "landing_lines")
 

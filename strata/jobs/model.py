@@ -8,14 +8,29 @@ exchange) within one query.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, silver
+from strata.session import run_dir
+from strata.sources.store import TableStore
 from strata.sources.tables import read_table
 
 
+def new_store(spark: SparkSession, purpose: str) -> TableStore:
+    prefix = f"{purpose}_{uuid.uuid4().hex[:8]}"
+    return TableStore(spark, run_dir(spark, purpose), prefix)
+
+
+def published(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write ``df`` as a table of a warehouse layer and return that table."""
+    store = new_store(df.sparkSession, name)
+    store.replace(df, layer, name)
+    return store.table(layer, name)
+
+
 class Model:
     def __init__(self, spark: SparkSession, source_dir: str,
                  as_of: dt.date = silver.DEFAULT_AS_OF):

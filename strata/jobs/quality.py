@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.model import Model
+from strata.jobs.model import Model, published
 from strata.operators import quality as q
 from strata.plans import quality as plans
 from strata.plans.silver import DEFAULT_AS_OF, EARLIEST_BIRTHDATE
@@ -17,7 +17,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The thirteen-check suite as violation counts."""
     m = Model(spark, source_dir)
     bronze = {spec.table: m.bronze(spec.table) for spec in BRONZE_SPECS}
-    return plans.quality_report(bronze, m.sales, m.products, m.as_of)
+    return published(plans.quality_report(bronze, m.sales, m.products, m.as_of), "quality", "report")
 
 
 def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,48 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.jobs.model import published
 from strata.plans import silver
 from strata.sources.tables import read_table
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleansed CRM row per customer id (latest record)."""
-    return silver.silver_customers(read_table(spark, source_dir, "crm_cust_info"))
+    rows = silver.silver_customers(read_table(spark, source_dir, "crm_cust_info"))
+    return published(rows, "silver", "customers")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed product versions with recomputed end dates."""
-    return silver.silver_products(read_table(spark, source_dir, "crm_prd_info"))
+    rows = silver.silver_products(read_table(spark, source_dir, "crm_prd_info"))
+    return published(rows, "silver", "products")
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed sales lines; no row dropped."""
-    return silver.silver_sales(read_table(spark, source_dir, "crm_sales_details"))
+    rows = silver.silver_sales(read_table(spark, source_dir, "crm_sales_details"))
+    return published(rows, "silver", "sales")
 
 
 def silver_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed ERP customer master."""
-    return silver.silver_erp_customers(read_table(spark, source_dir, "erp_cust_az12"))
+    rows = silver.silver_erp_customers(read_table(spark, source_dir, "erp_cust_az12"))
+    return published(rows, "silver", "erp_customers")
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP countries under the load's literal first-letter rule."""
-    return silver.silver_locations(read_table(spark, source_dir, "erp_loc_a101"), "literal")
+    rows = silver.silver_locations(read_table(spark, source_dir, "erp_loc_a101"), "literal")
+    return published(rows, "silver", "locations")
 
 
 def silver_locations_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP countries mapped by full name or code."""
-    return silver.silver_locations(read_table(spark, source_dir, "erp_loc_a101"),
-                                   "corrected")
+    rows = silver.silver_locations(read_table(spark, source_dir, "erp_loc_a101"), "corrected")
+    return published(rows, "silver", "locations_corrected")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP categories under the load's literal maintenance-flag rule."""
-    return silver.silver_categories(read_table(spark, source_dir, "erp_px_cat_g1v2"),
-                                    "literal")
+    rows = silver.silver_categories(read_table(spark, source_dir, "erp_px_cat_g1v2"), "literal")
+    return published(rows, "silver", "categories")
 
 
 def silver_categories_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP categories with the flag read after removing control characters."""
-    return silver.silver_categories(read_table(spark, source_dir, "erp_px_cat_g1v2"),
-                                    "corrected")
+    rows = silver.silver_categories(read_table(spark, source_dir, "erp_px_cat_g1v2"), "corrected")
+    return published(rows, "silver", "categories_corrected")
