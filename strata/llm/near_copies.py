@@ -8,9 +8,13 @@ the links form components.
 Equal sets are merged first. Then a bucket's documents are compared with the one that keeps
 most company in all its buckets, which is the typical member of a group of copies. Only
 documents that are still apart are compared with each other. So groups of many copies cost a
-few comparisons a document, and no link between components is left out. Where a bucket holds
-a crowd of documents that are still apart, such as those that share one passage, more and
-longer bands sort out the pairs worth comparing.
+few comparisons a document, and no link between components is left out.
+
+A bucket may hold a crowd of documents that are still apart, such as edited copies of one
+text that are just too far from it and from each other. There, two documents are compared
+only for one of two reasons. Either they share a shingle that the crowd's centre lacks, which
+is rare for separate edits. Or they share none, and the numbers of shingles that each has in
+common with the centre still allow enough similarity.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
@@ -133,6 +137,60 @@ def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def against_centres(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """For every ``doc_id`` and ``centre``: how many shingles they share, and the document's other shingles."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, len(batch), 256):
+                part = batch.slice(row, 256)
+                own, core = [[s for _, offsets, data in utf8_parts(part.column(side)) for s in shingle_sets(data, offsets, width)]
+                             for side in ("text", "core")]
+                outside = [np.setdiff1d(x, y, assume_unique=True) for x, y in zip(own, core)]
+                ends = np.cumsum([0, *map(len, outside)]).astype(np.int32)
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id"), "centre": part.column("centre"),
+                    "inside": pa.array([len(x) - len(o) for x, o in zip(own, outside)], pa.int64()),
+                    "outside": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(outside).view(np.int64)))})
+    cores = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("core"))
+    return (members.select("doc_id", "centre").join(texts, "doc_id").join(cores, "centre").select("doc_id", "centre", "text", "core")
+            .mapInArrow(split, "doc_id bigint, centre bigint, inside bigint, outside array<bigint>"))
+
+
+def crowd_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` with one centre but different components that may be similar enough.
+
+    ``members`` has ``doc_id``, ``centre``, ``component`` and ``n_shingles``.
+    """
+    split = written(against_centres(members, texts, width).join(members, ["doc_id", "centre"]), "crowd")
+    apart = (f"x.doc_id > y.doc_id and x.component != y.component and x.centre = y.centre"
+             f" and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
+    ids = [F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")]
+
+    # A similar document shares at least `needed` of the shingles outside the centre, so the rarest of those is
+    # followed by `needed` - 1 more common ones on both sides.
+    outside = split.withColumn("shingle", F.explode("outside")).drop("outside")
+    holders = outside.groupBy("centre", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    common_first = Window.partitionBy("centre", "doc_id").orderBy(F.desc("holders"), "shingle")
+    needed = F.ceil(F.col("n_shingles") * percent / 100 - 1e-6) - F.col("inside")
+    rare = written(outside.join(holders, ["centre", "shingle"]).withColumn("place", F.row_number().over(common_first))
+                   .where(F.col("place") >= needed).drop("place", "holders"), "rare")
+    most = "(least(x.inside, y.inside) + least(x.n_shingles - x.inside, y.n_shingles - y.inside))"
+    sharing = rare.alias("x").join(rare.alias("y"), F.expr(
+        f"x.shingle = y.shingle and {apart} and 100 * {most} >= {percent} * (x.n_shingles + y.n_shingles - {most})")).select(ids)
+
+    # Without such a shingle, nearly all that a document has must be in the centre.
+    close = split.where(100 * F.col("inside") >= percent * F.col("n_shingles")).drop("outside")
+    bands = written(sketches(texts.join(close, "doc_id", "left_semi"), width, FINE_BANDS).select("doc_id", "bands"), "fine")
+    fine = bands.join(close, "doc_id").withColumn("bucket", F.explode("bands")).drop("bands")
+    mixed_buckets = (fine.groupBy("centre", "bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                     .where("least < most").select("centre", "bucket"))
+    fine = written(fine.join(mixed_buckets, ["centre", "bucket"], "left_semi"), "fine")
+    within = fine.alias("x").join(fine.alias("y"), F.expr(
+        f"x.bucket = y.bucket and {apart} and 100 * least(x.inside, y.inside) >= {percent}"
+        " * (x.n_shingles + y.n_shingles - least(x.inside, y.inside))")).select(ids)
+    return sharing.union(within).distinct()
+
+
 def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``.
 
@@ -176,18 +234,18 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     found = components(edges)
 
     component = F.coalesce("component", "doc_id").alias("component")
-    placed = lambda rows: rows.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "n_shingles", component)
+    placed = lambda rows: rows.join(found, F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", "n_shingles", component, (-F.col("centre.minus_id")).alias("centre"))
     mixed_buckets = (placed(buckets).groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
                      .where("least < most").select("bucket", "n"))
     still = written(placed(buckets).join(mixed_buckets, "bucket"), "open")
-    crowd = texts.join(still.where(F.col("n") > CROWD).select("doc_id").distinct(), "doc_id")
-    fine = written(sketches(crowd, width, FINE_BANDS).select("doc_id", "n_shingles", F.explode("bands").alias("bucket")), "fine")
-    fine = fine.join(fine.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "bucket")
-    open_rows = written(still.where(F.col("n") <= CROWD).drop("n").unionByName(placed(fine)), "open")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    rest = (x.join(y, F.expr("x.bucket = y.bucket and x.doc_id > y.doc_id and x.component != y.component"
-                             f" and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
+    members = still.where(F.col("n") > CROWD).select("doc_id", "centre", "component", "n_shingles").distinct()
+    few = still.where(F.col("n") <= CROWD)
+    near = (few.alias("x").join(few.alias("y"), F.expr(
+        "x.bucket = y.bucket and x.doc_id > y.doc_id and x.component != y.component"
+        f" and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    rest = near.union(crowd_pairs(members, texts, width, percent)).distinct().join(tested, ["a", "b"], "left_anti")
     edges = edges.union(written(linked(rest, texts, width, percent), "links"))
     found = components(edges)
 

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 
 import pytest
@@ -52,3 +53,18 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, k) for k in range(8, 60)] + [(5, 5), (7, 8)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert found == {**{k: 100 for k in range(101, 141)}, **{k: 7 for k in range(8, 60)}}
+
+
+def test_crowd_of_edits_of_one_text(spark):
+    """Made-up edits of one text, most of them near the threshold to it and to each other."""
+    draw = random.Random(5)
+    base = [f"w{k}" for k in range(60)]
+    texts = {}
+    for key in range(300):
+        words = list(base)
+        for _ in range(draw.randint(1, 4)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(1, 3)] = [f"{draw.choice('abc')}{at}"] * draw.randint(0, 2)
+        texts[key] = " ".join(words[draw.choice([0, 0, 5]):])
+    found = near_copies(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), width=4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == plain(texts, 4, 80)
