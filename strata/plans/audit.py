@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
@@ -74,10 +75,19 @@ class AuditLog:
         run.rejects += rejects
         return rows, rejects
 
-    def layer(self, layer: str) -> LayerRun:
-        return LayerRun(layer)
+    @contextmanager
+    def batch(self, layer: str) -> Iterator[LayerRun]:
+        """One load of a layer. Whatever fails inside is logged before it is raised."""
+        run = LayerRun(layer)
+        try:
+            yield run
+        except BaseException as exc:
+            run.failed = exc
+            raise
+        finally:
+            self._close(run)
 
-    def close(self, run: LayerRun) -> None:
+    def _close(self, run: LayerRun) -> None:
         status = "failed" if run.failed is not None else "ok"
         self._append(run.layer, "batch", status, run.rows, run.rejects, run.started, _now(),
                      run.failed)

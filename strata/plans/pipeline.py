@@ -1,9 +1,9 @@
 """Loads of the warehouse: delivered files to bronze, bronze to silver, and the full
 refresh through the quality report and the gold tables.
 
-Each table is replaced atomically (``TableStore.replace``), each step is audited, and a
-failed step stops the run and is raised: the failed table and every later one keep
-their previous content. Because a replace is all-or-nothing, rerunning a stopped load
+The tables of a layer are all written before any of them is switched to its new content.
+Each step is audited, and a failed one stops the run and is raised: all tables of its layer
+and of later ones keep their previous content. Because a replace is all-or-nothing, rerunning a stopped load
 from the beginning yields exactly the tables of one clean run.
 
 Later steps read what earlier steps wrote, not their plans, so lineage is cut at every
@@ -14,15 +14,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans import gold, quality, silver
-from strata.plans.audit import AuditLog
+from strata.plans.audit import AuditLog, LayerRun
 from strata.sources import landing as lines_mod
+from strata.sources.files import read_lines
 from strata.sources.specs import BRONZE_SPECS
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, Version
 
 SILVER_ORDER = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
                 "erp_loc_a101", "erp_px_cat_g1v2"]
@@ -40,47 +43,61 @@ def _counts(store: TableStore, layer: str, names: list[str]) -> DataFrame:
     return out
 
 
-def stage_landing(store: TableStore, landing: DataFrame) -> DataFrame:
+def _replace_together(store: TableStore, audit: AuditLog, run: LayerRun,
+                      plans: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]]) -> None:
+    """Write every table of a layer, then switch them all. A plan may read the tables
+    written before it, which it gets by name."""
+    versions: dict[str, Version] = {}
+
+    def write(name: str) -> tuple[int, int]:
+        plan = plans[name](lambda other: store.read_version(versions[other]))
+        versions[name] = store.write_version(plan, run.layer, name)
+        return versions[name].rows, 0
+
+    for name in plans:
+        audit.step(run, name, lambda name=name: write(name))
+    store.switch(run.layer, versions)
+
+
+def stage_landing(store: TableStore, landing: DataFrame, keep_cr: bool = False) -> DataFrame:
     """Split delivered lines into fields once and keep them, partitioned by extract,
     under the warehouse root; every table load then reads only its own partition."""
     path = f"{store.root}/_staging/landing-{uuid.uuid4().hex[:12]}"
-    lines_mod.data_lines(landing).write.partitionBy("extract").parquet(path)
+    lines_mod.data_lines(landing, keep_cr).write.partitionBy("extract").parquet(path)
     return store.spark.read.parquet(path)
 
 
-def load_bronze(store: TableStore, landing: DataFrame, audit: AuditLog | None = None
-                ) -> DataFrame:
+class TooManyErrors(ValueError):
+    """More lines of an extract were rejected than the load allows."""
+
+
+def load_bronze(store: TableStore, landing: DataFrame, audit: AuditLog | None = None,
+                keep_cr: bool = False, max_errors: int | None = None) -> DataFrame:
     """Replace the six bronze tables with all good lines of every delivered file.
 
     Rejected lines go to ``bronze.quarantine`` with their file, line number, raw text
-    and first failed rule. Returns one row per extract: files, data lines, loaded and
-    rejected counts.
+    and first failed rule. More than ``max_errors`` of them in one extract stop the load,
+    which then leaves every table as it was. Returns one row per extract: files, data
+    lines, loaded and rejected counts.
     """
     audit = audit or AuditLog(store)
-    staged = stage_landing(store, landing)
-    bound = {spec.extract: lines_mod.bind_extract(staged, spec) for spec in BRONZE_SPECS}
-    run = audit.layer("bronze")
-    rejects: dict[str, int] = {}
-
-    def write_quarantine():
-        rejected = None
-        for b in bound.values():
-            part = lines_mod.rejected_lines(b)
-            rejected = part if rejected is None else rejected.unionByName(part)
-        store.replace(rejected, "bronze", QUARANTINE)
-        per = store.table("bronze", QUARANTINE).groupBy("extract").count().collect()
-        rejects.update({r["extract"]: int(r["count"]) for r in per})
-
-    try:
-        write_quarantine()
+    with audit.batch("bronze") as run:
+        staged = stage_landing(store, landing, keep_cr)
+        bound = {spec.extract: lines_mod.bind_extract(staged, spec) for spec in BRONZE_SPECS}
+        rejected = reduce(DataFrame.unionByName, map(lines_mod.rejected_lines, bound.values()))
+        versions = {QUARANTINE: store.write_version(rejected, "bronze", QUARANTINE)}
+        rejects = {r["extract"]: int(r["count"]) for r in
+                   store.read_version(versions[QUARANTINE]).groupBy("extract").count().collect()}
         for spec in BRONZE_SPECS:
             def load(spec=spec):
-                rows = store.replace(lines_mod.good_rows(bound[spec.extract], spec),
-                                     "bronze", spec.table)
-                return rows, rejects.get(spec.extract, 0)
+                errors = rejects.get(spec.extract, 0)
+                if max_errors is not None and errors > max_errors:
+                    raise TooManyErrors(f"{errors} lines of {spec.extract} were rejected, {max_errors} are allowed")
+                versions[spec.table] = store.write_version(
+                    lines_mod.good_rows(bound[spec.extract], spec), "bronze", spec.table)
+                return versions[spec.table].rows, errors
             audit.step(run, spec.table, load)
-    finally:
-        audit.close(run)
+        store.switch("bronze", versions)
 
     files = landing.groupBy(lines_mod.extract_name(F.col("file_path")).alias("extract")) \
         .agg(F.countDistinct("file_path").alias("files"))
@@ -102,39 +119,10 @@ def load_bronze(store: TableStore, landing: DataFrame, audit: AuditLog | None =
 
 
 def load_bronze_from_files(store: TableStore, base_uri: str, keep_cr: bool = False,
-                           audit: AuditLog | None = None) -> DataFrame:
-    """Replace the six bronze tables from the extract CSV files under ``base_uri``.
-
-    Rejected lines go to ``bronze.quarantine``. Returns (table_name, loaded, rejected).
-    """
-    from strata.sources.files import read_extract_csv
-    audit = audit or AuditLog(store)
-    bound = {spec.table: read_extract_csv(store.spark, base_uri, spec, keep_cr)
-             for spec in BRONZE_SPECS}
-    rejected = None
-    for spec in BRONZE_SPECS:
-        part = bound[spec.table].where(F.col("reason").isNotNull()).select(
-            "file_path", F.lit(spec.extract).alias("extract"), "reason", "line")
-        rejected = part if rejected is None else rejected.unionByName(part)
-    run = audit.layer("bronze")
-    try:
-        store.replace(rejected, "bronze", QUARANTINE)
-        per = {r["extract"]: int(r["count"]) for r in
-               store.table("bronze", QUARANTINE).groupBy("extract").count().collect()}
-        for spec in BRONZE_SPECS:
-            good = bound[spec.table].where(F.col("reason").isNull()).select(*spec.columns)
-            audit.step(run, spec.table, lambda good=good, spec=spec: (
-                store.replace(good, "bronze", spec.table), per.get(spec.extract, 0)))
-    finally:
-        audit.close(run)
-    loaded = _counts(store, "bronze", [s.table for s in BRONZE_SPECS])
-    rej = store.table("bronze", QUARANTINE).groupBy("extract").agg(
-        F.count(F.lit(1)).alias("rejected"))
-    names = store.spark.createDataFrame([(s.extract, s.table) for s in BRONZE_SPECS],
-                                        "extract string, table_name string")
-    return (names.join(loaded, "table_name").join(rej, "extract", "left")
-            .select("table_name", F.col("rows").alias("loaded"),
-                    F.coalesce("rejected", F.lit(0).cast("bigint")).alias("rejected")))
+                           audit: AuditLog | None = None, max_errors: int | None = None) -> DataFrame:
+    """Replace the six bronze tables from the extract CSV files under ``base_uri``, as
+    ``load_bronze`` does from delivered lines."""
+    return load_bronze(store, read_lines(store.spark, base_uri), audit, keep_cr, max_errors)
 
 
 def init_warehouse(store: TableStore, reset: bool = False) -> None:
@@ -172,13 +160,8 @@ def load_silver(store: TableStore, bronze: dict[str, DataFrame],
     """
     audit = audit or AuditLog(store)
     plans = silver_plans(bronze, as_of)
-    run = audit.layer("silver")
-    try:
-        for name in SILVER_ORDER:
-            audit.step(run, name, lambda name=name: (
-                store.replace(plans[name], "silver", name), 0))
-    finally:
-        audit.close(run)
+    with audit.batch("silver") as run:
+        _replace_together(store, audit, run, {name: lambda _, name=name: plans[name] for name in SILVER_ORDER})
     return _counts(store, "silver", SILVER_ORDER).select("table_name", "rows")
 
 
@@ -192,12 +175,8 @@ def write_quality_report(store: TableStore, as_of: dt.date,
     report = quality.quality_report(bronze_tables(store),
                                     store.table("silver", "crm_sales_details"),
                                     store.table("silver", "crm_prd_info"), as_of)
-    run = audit.layer("quality")
-    try:
-        audit.step(run, "quality_report",
-                   lambda: (store.replace(report, "quality", "quality_report"), 0))
-    finally:
-        audit.close(run)
+    with audit.batch("quality") as run:
+        _replace_together(store, audit, run, {"quality_report": lambda _: report})
     return store.table("quality", "quality_report")
 
 
@@ -207,20 +186,11 @@ def load_gold(store: TableStore, audit: AuditLog | None = None) -> DataFrame:
     def s(name: str) -> DataFrame:
         return store.table("silver", name)
 
-    run = audit.layer("gold")
-    try:
-        audit.step(run, "dim_customers", lambda: (store.replace(
-            gold.dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101")),
-            "gold", "dim_customers"), 0))
-        audit.step(run, "dim_products", lambda: (store.replace(
-            gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2")),
-            "gold", "dim_products"), 0))
-        audit.step(run, "fact_sales", lambda: (store.replace(
-            gold.fact_sales(s("crm_sales_details"), store.table("gold", "dim_customers"),
-                            store.table("gold", "dim_products")),
-            "gold", "fact_sales"), 0))
-    finally:
-        audit.close(run)
+    with audit.batch("gold") as run:
+        _replace_together(store, audit, run, {
+            "dim_customers": lambda _: gold.dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101")),
+            "dim_products": lambda _: gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2")),
+            "fact_sales": lambda new: gold.fact_sales(s("crm_sales_details"), new("dim_customers"), new("dim_products"))})
     return _counts(store, "gold", GOLD_ORDER)
 
 

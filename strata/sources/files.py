@@ -1,51 +1,48 @@
-"""Extract CSV files read straight from storage into bronze rows.
-
-Files are read with Spark's CSV reader under an explicit all-text schema: one header
-line skipped per file, comma separated, no quote handling (quotes stay in the value), an
-empty field is NULL, and lines are split on LF only, so a CRLF file leaves a CR at the end
-of its last field. That CR is removed unless ``keep_cr`` is set. Lines with another
-number of fields are kept whole in ``_corrupt_record`` and rejected as ``field_count``;
-the remaining rules and the typing are those of ``strata.sources.landing``.
+"""Extract CSV files read straight from storage.
+
+Files are split on LF only and keep every line, blank ones too, with its number. From there
+on they are treated like delivered lines: ``strata.sources.landing`` binds and checks them.
+A CR at the end of a line is removed unless ``keep_cr`` is set.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.sources import landing as lines_mod
 from strata.sources.specs import BRONZE_SPECS, TableSpec
-
-CORRUPT = "_corrupt_record"
-
-
-def read_extract_csv(spark: SparkSession, base_uri: str, spec: TableSpec,
-                     keep_cr: bool = False) -> DataFrame:
-    """Bound rows of every ``<extract>*.csv`` under ``base_uri`` (searched recursively):
-    file_path, the raw line, the typed bronze columns and ``reason`` (NULL when good)."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.columns]
-                          + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("quote", "").option("escape", "")
-           .option("lineSep", "\n").option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("recursiveFileLookup", True).option("pathGlobFilter", f"{spec.extract}*.csv")
-           .csv(base_uri))
-    values = [F.coalesce(F.col(c), F.lit("")) for c in spec.columns]
-    joined = F.concat_ws(",", *values)
-    line = F.coalesce(F.col(CORRUPT), joined)
-    text = line if keep_cr else lines_mod.strip_one_cr(line)
-    fields = F.split(text, ",", -1)
-    staged = raw.select(F.input_file_name().alias("file_path"), line.alias("line"),
-                        fields.alias("fields"))
-    return staged.select("file_path", "line", *lines_mod.typed_values(spec),
-                         lines_mod.rejection_reason(spec).alias("reason"))
-
-
-def read_extracts(spark: SparkSession, base_uri: str, keep_cr: bool = False
-                  ) -> dict[str, DataFrame]:
-    """Bound rows of all six extracts under ``base_uri``."""
-    return {spec.table: read_extract_csv(spark, base_uri, spec, keep_cr)
-            for spec in BRONZE_SPECS}
+from strata.sources.tables import written
+
+
+def read_lines(spark: SparkSession, base_uri: str) -> DataFrame:
+    """Every line of every ``*.csv`` under ``base_uri``, with the columns of delivered lines.
+
+    Large files are read in several blocks. A line's number is its place in its block plus
+    the lines of the blocks before it.
+    """
+    lines = written(
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv").text(base_uri)
+        .select(F.monotonically_increasing_id().alias("line_id"),
+                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+                F.col("_metadata.file_path").alias("file_path"),
+                F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")), "lines")
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_path", "block").agg(F.min("line_id").alias("first"), F.count("*").alias("n")).select(
+        "file_path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(blocks, ["file_path", "block"]).select(
+        "line_id", F.lit(None).cast("int").alias("batch_id"), "received_at", "file_path",
+        (F.col("line_id") + F.col("shift")).cast("int").alias("line_no"), "line")
+
+
+def read_extract_csv(spark: SparkSession, base_uri: str, spec: TableSpec, keep_cr: bool = False) -> DataFrame:
+    """The data lines of one extract's files under ``base_uri``: where they came from, the
+    raw line, the typed bronze columns and ``reason`` (NULL when good)."""
+    return lines_mod.bind_extract(lines_mod.data_lines(read_lines(spark, base_uri), keep_cr), spec)
+
+
+def read_extracts(spark: SparkSession, base_uri: str, keep_cr: bool = False) -> dict[str, DataFrame]:
+    """The data lines of all six extracts under ``base_uri``, by table."""
+    lines = lines_mod.data_lines(read_lines(spark, base_uri), keep_cr)
+    return {spec.table: lines_mod.bind_extract(lines, spec) for spec in BRONZE_SPECS}

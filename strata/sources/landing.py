@@ -3,7 +3,7 @@
 Each delivered file arrives as rows of (file_path, line_no, line). Line 1 of a file is
 its header; data lines lose one trailing CR, split on every comma (no quoting: quotes
 stay part of the value) and bind to the bronze columns of the extract named in the file
-path (``.../<extract>_NNN.csv``). An empty field is NULL. A line is rejected with the
+path (``.../<extract>_NNN.csv`` or ``.../<extract>.csv``). An empty field is NULL. A line is rejected with the
 first failed rule:
 
 1. ``field_count`` - the number of fields differs from the extract's columns;
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from strata.functions.parse import parse_bigint, parse_iso_date
 from strata.sources.specs import BRONZE_SPECS, BY_EXTRACT, TableSpec
 
-EXTRACT_PATTERN = r"([^/]+)_[0-9]+\.csv$"
+EXTRACT_PATTERN = r"([^/]+?)(?:_[0-9]+)?\.csv$"
 LINE_COLUMNS = ["file_path", "line_no", "line_id", "batch_id", "received_at"]
 REASONS = ("field_count", "bad_number", "bad_date", "too_long")
 
@@ -39,10 +39,10 @@ def strip_one_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def data_lines(landing: DataFrame) -> DataFrame:
-    """Data lines (all but line 1 of each file) with extract, CR-stripped text and
-    split fields."""
-    text = strip_one_cr(F.col("line"))
+def data_lines(landing: DataFrame, keep_cr: bool = False) -> DataFrame:
+    """Data lines (all but line 1 of each file) with extract, text without its last CR
+    (unless ``keep_cr``) and split fields."""
+    text = F.col("line") if keep_cr else strip_one_cr(F.col("line"))
     return landing.where(F.col("line_no") > 1).select(
         *LINE_COLUMNS, extract_name(F.col("file_path")).alias("extract"),
         F.col("line"), text.alias("text"), F.split(text, ",", -1).alias("fields"))

@@ -16,6 +16,7 @@ import json
 import re
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ from pyspark.sql import types as T
 LAYERS = ("bronze", "silver", "gold", "quality", "audit")
 
 
+@dataclass(frozen=True)
+class Version:
+    """Written content of a table."""
+    location: str
+    schema: T.StructType
+    rows: int
+
+
 class TableStore:
     """Catalog databases ``<prefix>_<layer>`` backed by folders under ``root``."""
 
@@ -62,13 +71,41 @@ class TableStore:
         If the write fails, the table keeps its previous content and the error is
         raised.
         """
+        version = self.write_version(df, layer, name)
+        self.switch(layer, {name: version})
+        return version.rows
+
+    def write_version(self, df: DataFrame, layer: str, name: str) -> Version:
+        """Write ``df`` as the next content of a table, which shows it only after ``switch``."""
         self.ensure_layers([layer])
         location = self._new_location(layer, name)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
-        rows = int(obs.get["rows"])
-        self._point(layer, name, location, df.schema)
-        return rows
+        return Version(location, df.schema, int(obs.get["rows"]))
+
+    def read_version(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(version.schema).parquet(version.location)
+
+    def switch(self, layer: str, versions: dict[str, Version]) -> None:
+        """Show new content in several tables. If one can't be switched, all go back."""
+        before = {name: (self._location(layer, name), self.table(layer, name).schema) if self.exists(layer, name) else None
+                  for name in versions}
+        switched = []
+        try:
+            for name, version in versions.items():
+                self._point(layer, name, version.location, version.schema)
+                switched.append(name)
+        except BaseException:
+            for name in switched:
+                if before[name]:
+                    self._point(layer, name, *before[name])
+                else:
+                    self.spark.sql(f"DROP TABLE {self.qualified(layer, name)}")
+            raise
+
+    def _location(self, layer: str, name: str) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
+        return next(r["data_type"] for r in described if r["col_name"] == "Location")
 
     def _create(self, layer: str, name: str, location: str, schema) -> None:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -84,8 +121,7 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
             return
-        before = next(r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()
-                      if r["col_name"] == "Location")
+        before = self._location(layer, name)
         self.spark.sql(f"DROP TABLE {target}")
         try:
             self._create(layer, name, location, schema)

@@ -1,11 +1,15 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import loads
+from strata.plans import pipeline
+from strata.plans.audit import AuditLog
 from strata.sources import files
-from strata.sources.specs import LOC_A101, SALES_DETAILS
+from strata.sources.specs import BRONZE_SPECS, LOC_A101, SALES_DETAILS
+from strata.sources.store import TableStore
 from strata.sources.tables import read_table
 
 
@@ -18,7 +22,7 @@ def test_made_up_location_file(spark):
             for r in files.read_extract_csv(spark, folder, LOC_A101).collect()}
     assert rows["AW-1,US\r"] == ("AW-1", "US", None)
     assert rows["AW-2,\"Germany\r"] == ("AW-2", "\"Germany", None)
-    assert rows["AW-3,DE,extra"][2] == "field_count"
+    assert rows["AW-3,DE,extra\r"][2] == "field_count"
     assert [v for k, v in rows.items() if k.startswith("AW-4")][0][2] == "field_count"
     assert rows[",\r"] == (None, None, None)
     kept = files.read_extract_csv(spark, folder, LOC_A101, keep_cr=True).where(
@@ -48,8 +52,6 @@ def test_round_trip_through_files_matches_line_parser(spark, sf001):
 
 
 def test_bronze_load_from_files_and_empty_warehouse(spark, sf001):
-    from strata.plans import pipeline
-    from strata.sources.store import TableStore
     folder = tempfile.mkdtemp(prefix="strata-files-")
     landing = read_table(spark, sf001, "landing_lines").collect()
     by_file = {}
@@ -68,3 +70,43 @@ def test_bronze_load_from_files_and_empty_warehouse(spark, sf001):
     want = {r.table_name: (r.loaded, r.rejected)
             for r in loads.load_bronze(spark, sf001).collect()}
     assert got == want
+
+
+def made_up_extracts(folder: str, locations: list[str]) -> None:
+    """Files with headers only, but for the made-up lines of the location extract."""
+    for spec in BRONZE_SPECS:
+        lines = [",".join(spec.columns)] + (locations if spec is LOC_A101 else [])
+        with open(os.path.join(folder, f"{spec.extract}.csv"), "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+
+def test_every_line_is_loaded_or_rejected_with_its_number(spark):
+    folder = tempfile.mkdtemp(prefix="strata-lines-")
+    locations = ["", "  "] + [f"AW-{k},US" for k in range(4, 3000)] + ["AW-1,DE,extra"]
+    made_up_extracts(folder, locations)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-wh-"), "lines_test")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # several blocks in one file
+    try:
+        numbered = files.read_extract_csv(spark, folder, LOC_A101).where("cid is not null and reason is null")
+        assert numbered.where("cid != concat('AW-', line_no)").count() == 0
+        counts = {r.table_name: (r.data_lines, r.loaded, r.rejected) for r in pipeline.load_bronze_from_files(store, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert counts[LOC_A101.table] == (2999, 2996, 3)
+    assert [r.line_no for r in store.table("bronze", "quarantine").orderBy("line_no").collect()] == [2, 3, 3000]
+
+
+def test_too_many_errors_keep_all_tables_and_are_logged(spark):
+    folder, worse = tempfile.mkdtemp(prefix="strata-few-"), tempfile.mkdtemp(prefix="strata-many-")
+    made_up_extracts(folder, ["AW-1,US", "one field"])
+    made_up_extracts(worse, ["AW-2,US", "one field", "another"])
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-wh-"), "errors_test")
+    pipeline.load_bronze_from_files(store, folder, max_errors=1)
+    audit = AuditLog(store)
+    with pytest.raises(pipeline.TooManyErrors):
+        pipeline.load_bronze_from_files(store, worse, audit=audit, max_errors=1)
+    assert [r.cid for r in store.table("bronze", LOC_A101.table).collect()] == ["AW-1"]
+    assert store.table("bronze", "quarantine").count() == 1
+    status = {r.table_name: r.status for r in audit.rows().collect()}
+    assert status[LOC_A101.table] == status["batch"] == "failed"
