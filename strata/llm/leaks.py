@@ -69,7 +69,7 @@ class Items:
         self.place(self.seeds[index[kept]], self.item[kept], self.offset[kept])
 
     def hits(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For runs of texts: the rows, word numbers, positions and indices of the seeds found."""
+        """For runs of texts: the row and number of every word, and the positions and indices of the seeds found."""
         known = self.numbers.get
         for row, offsets, data in utf8_parts(texts):
             raw = data.tobytes()
@@ -80,7 +80,7 @@ class Items:
             codes = self.codes(words)
             index = np.minimum(np.searchsorted(self.seeds, codes), max(len(self.seeds) - 1, 0))
             at = np.flatnonzero(self.seeds[index] == codes) if len(self.seeds) else np.zeros(0, int)
-            yield row + np.searchsorted(np.cumsum(sizes), at, "right"), words, at, index[at]
+            yield np.repeat(np.arange(row, row + len(sizes)), sizes), words, at, index[at]
 
 
 def align(regions: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -101,7 +101,7 @@ def best_matches(items: Items, rows: np.ndarray, words: np.ndarray, at: np.ndarr
     places = items.first[seed + 1] - items.first[seed]
     which = np.repeat(items.first[seed], places) + np.arange(places.sum()) - np.repeat(np.cumsum(places) - places, places)
     item, start = items.item[which], np.repeat(at, places) - items.offset[which]
-    found = np.unique(np.column_stack([np.repeat(rows, places), item, start // SLACK]), axis=0)
+    found = np.unique(np.column_stack([np.repeat(rows[at], places), item, start // SLACK]), axis=0)
     lengths = np.array([len(w) for w in items.words])
     found = found[np.argsort(lengths[found[:, 1]], kind="stable")]
     out: dict[tuple[int, int], float] = {}
@@ -114,7 +114,8 @@ def best_matches(items: Items, rows: np.ndarray, words: np.ndarray, at: np.ndarr
         for line, k in zip(passage, part[:, 1]):
             line[:lengths[k]] = items.words[k]
         near = part[:, 2:] * SLACK - SLACK + np.arange(size + 3 * SLACK)
-        region = np.where((near >= 0) & (near < len(words)), words[np.clip(near, 0, len(words) - 1)], 0)
+        inside = np.clip(near, 0, len(words) - 1)
+        region = np.where((near == inside) & (rows[inside] == part[:, :1]), words[inside], 0)  # no words of neighbouring texts
         for (row, k, _), score in zip(part.tolist(), align(region, passage) / lengths[part[:, 1]]):
             out[row, k] = max(out.get((row, k), 0.0), float(score))
     return out
@@ -143,8 +144,8 @@ def search(documents: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(watched.value.seeds), np.int64)
         for batch in batches:
-            for rows, _, _, seed in watched.value.hits(batch.column("text")):
-                counts += np.bincount(np.unique(np.column_stack([rows, seed]), axis=0)[:, 1], minlength=len(counts))
+            for rows, _, at, seed in watched.value.hits(batch.column("text")):
+                counts += np.bincount(np.unique(np.column_stack([rows[at], seed]), axis=0)[:, 1], minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"seed": pa.array(seen, pa.int64()), "n": pa.array(counts[seen], pa.int64())})
 

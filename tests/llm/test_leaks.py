@@ -50,3 +50,11 @@ def test_short_items_and_empty_tables(spark):
     assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, items, similarity=0.9).collect()] == [(1, 8)]
     assert leaks.find_leaks(docs, items.limit(0)).collect() == []
     assert leaks.find_leaks(docs.limit(0), items).collect() == []
+
+
+def test_neighbouring_documents_lend_no_words(spark):
+    item = "a b c d e f g h i j k l m n o"
+    docs = [(1, "x a b c d"), (2, item), (3, "m n o x")]
+    documents = spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert [tuple(r) for r in leaks.find_leaks(documents, benchmark).collect()] == [(2, 7, 1.0)]
