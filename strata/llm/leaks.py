@@ -22,6 +22,7 @@ from strata.llm.shared import utf8_parts
 
 WORD = re.compile(r"\w+")
 SEED, STRETCH, SLACK = 3, 2, 8
+LEAST = 6  # words; shorter phrases of an item also occur where nothing was copied
 
 
 @dataclass
@@ -125,7 +126,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                similarity: float = 0.4, block_bytes: int = 32 << 20) -> DataFrame:
     """Pairs of a document and a test item of which it holds a copy: ``key``, ``item``, ``similarity``.
 
-    Null and wordless texts match nothing, nor do items under three words. A benchmark over ``block_bytes`` is searched for in
+    ``similarity`` is the alignment score in words over the item's length. The score must also reach ``LEAST`` words; of a
+    shorter item, all words must match. Null and wordless texts match nothing, nor do items under three words. A benchmark over ``block_bytes`` is searched for in
     blocks of about that size, so what is sent to the tasks stays bounded.
     """
     texts = benchmark.select(F.col(item).cast("bigint").alias("item"), F.col(text).alias("text"))
@@ -156,10 +158,12 @@ def search(documents: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     chosen = context.broadcast(items)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths = np.array([len(w) for w in chosen.value.words])
+        needed = np.maximum(similarity, np.minimum(LEAST, lengths) / lengths)
         for batch in batches:
             for found in chosen.value.hits(batch.column("text")):
                 if len(found[2]):
-                    pairs = [(*pair, score) for pair, score in best_matches(chosen.value, *found).items() if score >= similarity]
+                    pairs = [(*pair, score) for pair, score in best_matches(chosen.value, *found).items() if score >= needed[pair[1]]]
                     yield pa.record_batch({
                         "key": batch.column("key").take(pa.array([p[0] for p in pairs], pa.int64())),
                         "item": pa.array([chosen.value.ids[p[1]] for p in pairs], pa.int64()),

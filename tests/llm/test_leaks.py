@@ -58,3 +58,11 @@ def test_neighbouring_documents_lend_no_words(spark):
     documents = spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1)
     benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
     assert [tuple(r) for r in leaks.find_leaks(documents, benchmark).collect()] == [(2, 7, 1.0)]
+
+
+def test_common_phrases_are_no_copies_of_short_items(spark):
+    docs = [(1, "He asked what is the capital of Spain, and why."), (2, "Quiz: what is the capital of France? Paris."),
+            (3, "one two three four five"), (4, "zero one two three four five six, eight nine ten")]
+    items = [(7, "What is the capital of France?"), (8, "one two three four five six seven eight nine ten")]
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(2, 7), (4, 8)]
