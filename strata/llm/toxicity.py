@@ -1,10 +1,12 @@
 """Toxicity scores from a bidirectional gated recurrent network over words and characters.
 
 Each word enters the network as evidence: how much more often the word, its beginnings and
-its character n-grams occur in toxic than in clean labelled texts. Two gated recurrent
-layers read a window of words in both directions, attention pools their states, and the
-pooled state gives the window's score. A text is as toxic as the worst of its overlapping
-windows. The network is trained here, in numpy, on a bounded sample of labelled texts.
+its character n-grams occur in toxic than in clean labelled texts. A long word, such as a
+sentence written without spaces, enters in several pieces, which together hold all of its
+n-grams. Two gated recurrent layers read a window of words in both directions, attention
+pools their states, and the pooled state gives the window's score. A text is as toxic as the
+worst of its overlapping windows. The network is trained here, in numpy, on a bounded sample
+of labelled texts.
 """
 
 from __future__ import annotations
@@ -21,32 +23,61 @@ from pyspark.sql import functions as F
 from strata.llm.shared import sample_per_class, utf8_parts
 
 BUCKETS = 1 << 18
-GRAMS = 12
+GRAM, GRAMS = 5, 12  # bytes of an n-gram, n-grams of a word or piece
 EVIDENCE = 6
 MARKS = ".,;:!?#*$%&|<>\"'()[]{}-_~/\\"
 WINDOW, STRIDE, HIDDEN, FOLDS = 32, 16, 8, 5
 CACHED_WORDS = 300_000
 
 
+def edged_word(word: str) -> tuple[str, bytes]:
+    core = word.strip(MARKS) or word
+    return core, f"^{core}$".encode()
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text, each followed by pieces with the n-grams that do not fit into its own terms.
+
+    A piece begins with a space, which no word holds, and has one character for each byte.
+    """
+    out = []
+    for word in text.lower().split():
+        out.append(word)
+        if len(word) > GRAMS + GRAM - 3 or not word.isascii():
+            edged = edged_word(word)[1]
+            out += [" " + edged[i:i + GRAMS + GRAM - 1].decode("latin-1") for i in range(GRAMS, len(edged) - GRAM + 1, GRAMS)]
+    return out
+
+
 def word_terms(words: list[str]) -> np.ndarray:
-    """Hashed terms of each word: the word, its first 4, 5 and 6 characters, and its 4-grams; -1 fills the row."""
+    """Hashed terms of each word: the word, its first 4, 5 and 6 characters, and its first n-grams; -1 fills the row.
+
+    Pieces of words have n-grams only.
+    """
     out = np.full((len(words), 4 + GRAMS), -1, np.int32)
     for row, word in zip(out, words):
-        core = word.strip(MARKS) or word
-        edged = f"^{core}$".encode()
-        terms = [crc32(edged), *[crc32(b"<" + core[:k].encode()) for k in (4, 5, 6)]]
-        terms += [crc32(edged[i:i + 5]) for i in range(min(GRAMS, max(1, len(edged) - 4)))]
+        if word[0] == " ":
+            edged, terms = word[1:].encode("latin-1"), []
+        else:
+            core, edged = edged_word(word)
+            terms = [crc32(edged), *[crc32(b"<" + core[:k].encode()) for k in (4, 5, 6)]]
         row[:len(terms)] = [t % BUCKETS for t in terms]
+        grams = [crc32(edged[i:i + GRAM]) % BUCKETS for i in range(min(GRAMS, max(1, len(edged) - GRAM + 1)))]
+        row[4:4 + len(grams)] = grams
     return out
 
 
 def evidence(terms: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """The network's input for each word: log odds of its terms, scaled to about -1 to 2."""
+    """The network's input for each word: log odds of its terms, scaled to about -1 to 2.
+
+    In a piece, the strongest n-gram stands for the word and its beginnings, since a word may start anywhere in it.
+    """
     values = odds[terms]
     grams, there = values[:, 4:], terms[:, 4:] >= 0
     top = np.where(there, grams, -9).max(axis=1)
     mean = (grams * there).sum(axis=1) / np.maximum(there.sum(axis=1), 1)
-    return (np.column_stack([values[:, :4], top, mean]) / 3).astype(np.float32)
+    whole = np.where(terms[:, :4] >= 0, values[:, :4], top[:, None])
+    return (np.column_stack([whole, top, mean]) / 3).astype(np.float32)
 
 
 def log_odds(toxic: np.ndarray, clean: np.ndarray, n_toxic: float, n_clean: float, prior: float = 2.0) -> np.ndarray:
@@ -182,7 +213,7 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 700) -> ToxicityMod
     Evidence about a training text comes only from other folds. Texts that resemble each
     other share a fold, since it follows from the smallest hash of their words.
     """
-    split = [text.lower().split() for text in texts]
+    split = [split_words(text) for text in texts]
     distinct = list({w for words in split for w in words})
     number, terms = {w: i for i, w in enumerate(distinct)}, word_terms(distinct)
     ids = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in split]
@@ -266,7 +297,7 @@ def score(text: Column, model: ToxicityModel, documents: DataFrame) -> Column:
             out = [np.zeros(0)]
             for _, offsets, data in utf8_parts(batch):
                 raw = data.tobytes()
-                split = [raw[a:b].decode().lower().split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                split = [split_words(raw[a:b].decode()) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 if len(rows) > CACHED_WORDS:
                     rows, inputs = {}, inputs[:0]
                 new = list(set().union(*split) - rows.keys())

@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pytest
@@ -36,3 +37,21 @@ def test_gradients_equal_differences():
             values.append(loss())
         weight[at] = kept
         assert np.isclose((values[0] - values[1]) / 2e-3, gradient[at], atol=1e-4)
+
+
+def test_long_words_are_read_to_their_end(spark):
+    """All words are made up for the test, the insults too."""
+    draw = random.Random(4)
+    noise = lambda letters, n: "".join(draw.choices(letters, k=n))
+    texts, labels = [], []
+    for k in range(400):
+        words = [noise("abcdefgh", draw.randint(2, 9)) for _ in range(20)] + [noise("天地人山川水火木", draw.randint(2, 20))]
+        if k % 2:
+            words[draw.randrange(20)] = draw.choice(["zorgblat", "丑丒专且丕世"])
+        texts.append(" ".join(words))
+        labels.append(k % 2)
+    model = toxicity.train(texts, np.array(labels, np.float32))
+    start, end, signs = noise("abcdefgh", 40), noise("abcdefgh", 30), noise("天地人山川水火木", 30)
+    docs = spark.createDataFrame([(1, start + end), (2, start + "zorgblat" + end), (3, signs), (4, signs + "丑丒专且丕世" + signs)], "doc_id int, text string")
+    found = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.score(docs.text, model, docs).alias("score")).collect()}
+    assert max(found[1], found[3]) < 0.3 < min(found[2], found[4]), found
