@@ -10,12 +10,14 @@ Neighbouring strings that choose one position form a run. The index is sorted, a
   runs are compared string by string.
 
 An occurrence is earlier if its document has a smaller id, or stands further ahead in the
-same document. All strings are judged on the texts as given.
+same document. All strings are judged on the texts as given. Equal rows with one id are one
+document, so they repeat nothing of each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -141,9 +143,11 @@ def repeated_strings(strings: DataFrame) -> DataFrame:
     """Spans (doc_id, start, stop) of the strings that occur earlier in their group."""
     def spans(anchor: np.ndarray, texts: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         order = np.lexsort((starts, texts, hashes, anchor))
-        again = (np.diff(hashes[order], prepend=0) == 0) & (np.diff(anchor[order], prepend=0) == 0)
-        again[:1] = False
-        texts, starts = texts[order][again], starts[order][again]
+        texts, starts = texts[order], starts[order]
+        same = (np.diff(hashes[order], prepend=0) == 0) & (np.diff(anchor[order], prepend=0) == 0)
+        first = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
+        again = (texts != texts[first]) | (starts != starts[first])  # a document may come in several equal rows
+        texts, starts = texts[again], starts[again]
         order = np.lexsort((starts, texts))
         texts, starts = texts[order], starts[order]
         new = np.ones(len(texts), bool)
@@ -179,20 +183,21 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = written(
         index_runs(documents)
         .select("*", (F.lag("run").over(ordered).eqNullSafe(F.col("run")) | (F.col("size") < 0)).alias("again"),
+                reduce(Column.__and__, [F.lag(c).over(ordered).eqNullSafe(F.col(c)) for c in ("run", "doc_id", "start")]).alias("known"),  # from an equal row
                 (F.first("run").over(group) != F.last("run").over(group)).alias("open"), F.count("run").over(group).alias("n"))
-        .where("again or open").select("doc_id", "anchor", "start", F.abs("size").alias("size"), "again", (1 + F.floor(F.col("n") / GROUP)).cast("int").alias("parts")), "runs")
+        .where("(again or open) and not known").select("doc_id", "anchor", "start", F.abs("size").alias("size"), "again", (1 + F.floor(F.col("n") / GROUP)).cast("int").alias("parts")), "runs")
     whole = found.where("again").select("doc_id", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("stop"))
     return whole.unionByName(repeated_strings(open_strings(documents, found.where("not again"))))
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each document its id, ``n_bytes``, ``removed`` (merged spans of UTF-8 bytes) and the bytes ``kept``.
+    """For each row its id, ``n_bytes``, ``removed`` (merged spans of UTF-8 bytes) and the bytes ``kept``.
 
-    A null text counts as empty. Ids must be unique integers. ``kept`` may hold parts of
+    A null text counts as empty. Ids are integers, and rows with one id must have one text. ``kept`` may hold parts of
     characters where a span ends inside one; ``kept_text`` leaves those out.
     """
     documents = documents.select(F.col(key).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = written(repeated_spans(documents), "spans").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    spans = written(repeated_spans(documents), "spans").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

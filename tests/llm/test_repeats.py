@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 
+from corpus_pipeline import cut_repeats, keep_one_copy
 from strata.llm.repeats import kept_text, removal_digests, without_repeats
 
 
@@ -43,3 +44,17 @@ def test_made_up_repeats(spark):
 def test_a_table_of_documents(spark):
     df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "documents.parquet")).dropDuplicates(["doc_id"])
     assert removal(df.repartition(4)) == plain({r.doc_id: r.text for r in df.collect()})
+
+
+def test_repeated_rows_keep_their_text(spark):
+    draw = random.Random(6)
+    noise = lambda n: "".join(draw.choices("abcde ", k=n))
+    passage = noise(400)
+    texts = {1: noise(900), 2: passage + noise(300), 3: noise(50) + passage[30:350] + noise(200), 4: noise(150) * 3, 5: None}
+    rows = [(k, text, 0 if text is None else len(text)) for k, text in texts.items()]
+    df = spark.createDataFrame(rows + rows[::-1] + rows[1:4], "doc_id bigint, text string, n_chars bigint").repartition(3)
+    found = removal_digests(without_repeats(df)).collect()
+    assert sorted(map(tuple, found)) == sorted((r.doc_id, *plain(texts)[r.doc_id]) for r in df.collect())
+    cut = cut_repeats(spark, keep_one_copy(spark, df, ""), "").collect()
+    assert sorted(r.doc_id for r in cut) == [1, 2, 3, 4, 5]
+    assert {r.doc_id: r.text for r in cut}[1] == texts[1]
