@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import divergence, layout, leaks, near_copies, pieces, placement, quality_votes, repeats, toxicity
+from strata.llm import divergence, layout, leaks, near_copies, pieces, placement, quality_votes, repeats, toxicity, url_filter
 from strata.llm.shared import corpus_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def fold(parts: int) -> Column:
@@ -79,3 +80,9 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, by sets of four-word shingles."""
     found = near_copies.near_copies(corpus_table(spark, folder, "documents"), width=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed."""
+    pages = corpus_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
