@@ -36,6 +36,14 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_bronze(store, _landing(spark, source_dir))
 
 
+def warehouse_init(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reset a warehouse whose bronze layer holds the given tables; rows per table before and after."""
+    store = new_store(spark, "warehouse_init")
+    for name, table in _bronze(spark, source_dir).items():
+        store.replace(table, "bronze", name)
+    return pipeline.init_warehouse(store, reset=True)
+
+
 def _ingest(spark: SparkSession, source_dir: str, spec, extra: list[str]) -> DataFrame:
     store = new_store(spark, f"ingest_{spec.extract.lower()}")
     staged = pipeline.stage_landing(store, _landing(spark, source_dir).where(

@@ -33,8 +33,8 @@ def _now() -> dt.datetime:
 
 def _error_details(exc: BaseException) -> tuple[str, str | None, str]:
     if isinstance(exc, PySparkException):
-        return (exc.getCondition() or type(exc).__name__, exc.getSqlState(), str(exc)[:4000])
-    return type(exc).__name__, None, str(exc)[:4000]
+        return (exc.getCondition() or type(exc).__name__, exc.getSqlState(), str(exc))
+    return type(exc).__name__, None, str(exc)
 
 
 @dataclass

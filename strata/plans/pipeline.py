@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ SILVER_ORDER = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_
                 "erp_loc_a101", "erp_px_cat_g1v2"]
 GOLD_ORDER = ["dim_customers", "dim_products", "fact_sales"]
 QUARANTINE = "quarantine"
+FILES = "loaded_files"
+WAREHOUSE_LAYERS = ("bronze", "silver", "gold")
 
 
 def _counts(store: TableStore, layer: str, names: list[str]) -> DataFrame:
@@ -67,77 +70,103 @@ def stage_landing(store: TableStore, landing: DataFrame, keep_cr: bool = False)
     return store.spark.read.parquet(path)
 
 
-class TooManyErrors(ValueError):
-    """More lines of an extract were rejected than the load allows."""
+@dataclass(frozen=True)
+class ErrorLimit:
+    """A file is refused if more of its data lines are rejected than ``lines`` and ``percent`` of them."""
+    lines: int = 10
+    percent: int = 1
 
 
-def load_bronze(store: TableStore, landing: DataFrame, audit: AuditLog | None = None,
-                keep_cr: bool = False, max_errors: int | None = None) -> DataFrame:
-    """Replace the six bronze tables with all good lines of every delivered file.
+def _file_report(landing: DataFrame, rejected: DataFrame, limit: ErrorLimit | None) -> DataFrame:
+    """One row per file: its table, whether it is loaded or refused, and its line counts.
 
-    Rejected lines go to ``bronze.quarantine`` with their file, line number, raw text
-    and first failed rule. More than ``max_errors`` of them in one extract stop the load,
-    which then leaves every table as it was. Returns one row per extract: files, data
-    lines, loaded and rejected counts.
+    A file whose name tells no extract is refused.
+    """
+    tables = F.create_map(*[F.lit(v) for s in BRONZE_SPECS for v in (s.extract, s.table)])
+    errors = rejected.groupBy("file_path").agg(F.count(F.lit(1)).alias("errors"), F.min("line_no").alias("first_error"))
+    report = (landing.groupBy("file_path").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+              .join(errors, "file_path", "left").withColumn("rejected", F.coalesce("errors", F.lit(0).cast("bigint")))
+              .withColumn("table_name", tables[lines_mod.extract_name(F.col("file_path"))]))
+    refused = F.col("table_name").isNull()
+    if limit:
+        refused |= (F.col("rejected") > limit.lines) & (100 * F.col("rejected") > limit.percent * F.col("data_lines"))
+    return report.select(
+        "file_path", "table_name", F.when(refused, "refused").otherwise("loaded").alias("status"), "data_lines",
+        F.when(refused, F.lit(0).cast("bigint")).otherwise(F.col("data_lines") - F.col("rejected")).alias("loaded"),
+        "rejected", F.col("first_error").cast("bigint").alias("first_rejected_line"))
+
+
+def _replace_bronze(store: TableStore, landing: DataFrame, audit: AuditLog | None, keep_cr: bool, limit: ErrorLimit | None) -> None:
+    """Replace the six bronze tables, the quarantine and the file report, all at once.
+
+    Rejected lines go to ``bronze.quarantine`` with their file, line number, raw text and first
+    failed rule. Files over ``limit`` load no line.
     """
     audit = audit or AuditLog(store)
     with audit.batch("bronze") as run:
         staged = stage_landing(store, landing, keep_cr)
         bound = {spec.extract: lines_mod.bind_extract(staged, spec) for spec in BRONZE_SPECS}
-        rejected = reduce(DataFrame.unionByName, map(lines_mod.rejected_lines, bound.values()))
-        versions = {QUARANTINE: store.write_version(rejected, "bronze", QUARANTINE)}
-        rejects = {r["extract"]: int(r["count"]) for r in
-                   store.read_version(versions[QUARANTINE]).groupBy("extract").count().collect()}
+        quarantine = reduce(DataFrame.unionByName, map(lines_mod.rejected_lines, bound.values()))
+        versions = {QUARANTINE: store.write_version(quarantine, "bronze", QUARANTINE)}
+        rejected = store.read_version(versions[QUARANTINE])
+        rejects = {r["extract"]: int(r["count"]) for r in rejected.groupBy("extract").count().collect()}
+        versions[FILES] = store.write_version(_file_report(landing, rejected, limit), "bronze", FILES)
+        refused = store.read_version(versions[FILES]).where(F.col("status") == "refused").select("file_path")
         for spec in BRONZE_SPECS:
             def load(spec=spec):
-                errors = rejects.get(spec.extract, 0)
-                if max_errors is not None and errors > max_errors:
-                    raise TooManyErrors(f"{errors} lines of {spec.extract} were rejected, {max_errors} are allowed")
-                versions[spec.table] = store.write_version(
-                    lines_mod.good_rows(bound[spec.extract], spec), "bronze", spec.table)
-                return versions[spec.table].rows, errors
+                admitted = bound[spec.extract].join(refused, "file_path", "left_anti") if limit else bound[spec.extract]
+                versions[spec.table] = store.write_version(lines_mod.good_rows(admitted, spec), "bronze", spec.table)
+                return versions[spec.table].rows, rejects.get(spec.extract, 0)
             audit.step(run, spec.table, load)
         store.switch("bronze", versions)
 
-    files = landing.groupBy(lines_mod.extract_name(F.col("file_path")).alias("extract")) \
-        .agg(F.countDistinct("file_path").alias("files"))
-    loaded = _counts(store, "bronze", [s.table for s in BRONZE_SPECS]) \
-        .select("table_name", F.col("rows").alias("loaded"))
-    rejected = store.table("bronze", QUARANTINE).groupBy("extract").agg(
-        F.count(F.lit(1)).alias("rejected"))
-    names = store.spark.createDataFrame(
-        [(s.extract, s.table) for s in BRONZE_SPECS], "extract string, table_name string")
+
+def load_bronze(store: TableStore, landing: DataFrame, audit: AuditLog | None = None, keep_cr: bool = False) -> DataFrame:
+    """Replace the six bronze tables with all good lines of every delivered file.
+
+    Returns one row per extract: files, data lines, loaded and rejected counts.
+    """
+    _replace_bronze(store, landing, audit, keep_cr, None)
+    names = store.spark.createDataFrame([(s.extract, s.table) for s in BRONZE_SPECS], "extract string, table_name string")
+    files = store.table("bronze", FILES).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files"), *[F.sum(c).alias(c) for c in ("data_lines", "loaded", "rejected")])
     zero = F.lit(0).cast("bigint")
-    return (names.join(files, "extract", "left").join(loaded, "table_name", "left")
-            .join(rejected, "extract", "left")
-            .select("extract", "table_name",
-                    F.coalesce("files", zero).alias("files"),
-                    (F.coalesce("loaded", zero) + F.coalesce("rejected", zero))
-                    .alias("data_lines"),
-                    F.coalesce("loaded", zero).alias("loaded"),
-                    F.coalesce("rejected", zero).alias("rejected")))
+    return names.join(files, "table_name", "left").select(
+        "extract", "table_name", *[F.coalesce(c, zero).alias(c) for c in ("files", "data_lines", "loaded", "rejected")])
 
 
-def load_bronze_from_files(store: TableStore, base_uri: str, keep_cr: bool = False,
-                           audit: AuditLog | None = None, max_errors: int | None = None) -> DataFrame:
-    """Replace the six bronze tables from the extract CSV files under ``base_uri``, as
-    ``load_bronze`` does from delivered lines."""
-    return load_bronze(store, read_lines(store.spark, base_uri), audit, keep_cr, max_errors)
+def load_bronze_from_files(store: TableStore, base_uri: str, keep_cr: bool = False, audit: AuditLog | None = None,
+                           limit: ErrorLimit | None = ErrorLimit()) -> DataFrame:
+    """Replace the six bronze tables from the extract CSV files under ``base_uri``.
+
+    A file with more rejected lines than ``limit`` allows is refused as a whole. Returns one row
+    per file: its table, status, data lines, loaded and rejected lines, and the number of its
+    first rejected line (the header is line 1).
+    """
+    _replace_bronze(store, read_lines(store.spark, base_uri), audit, keep_cr, limit)
+    return store.table("bronze", FILES)
 
 
-def init_warehouse(store: TableStore, reset: bool = False) -> None:
-    """Create the layer databases and the empty, typed bronze tables.
+def init_warehouse(store: TableStore, reset: bool = False) -> DataFrame:
+    """Create the layers bronze, silver and gold and the empty, typed bronze tables.
 
-    ``reset=True`` first drops the layer databases from the catalog (tables point at
-    external folders, so no data files are removed).
+    Tables that exist keep their rows, unless ``reset`` is set: then the three layers are dropped first,
+    with all their tables. The audit log and the quality reports always stay.
+    Returns one row per bronze table with its rows before and after, and one for each other layer.
     """
+    before = {s.table: store.table("bronze", s.table).count() if store.exists("bronze", s.table) else 0 for s in BRONZE_SPECS}
     if reset:
-        for layer in ("bronze", "silver", "gold", "quality", "audit"):
-            store.spark.sql(f"DROP DATABASE IF EXISTS `{store.database(layer)}` CASCADE")
-    store.ensure_layers()
+        store.drop_layers(WAREHOUSE_LAYERS)
+    store.ensure_layers(WAREHOUSE_LAYERS)
+    rows = []
     for spec in BRONZE_SPECS:
         if not store.exists("bronze", spec.table):
             store.replace(store.spark.createDataFrame([], spec.schema), "bronze", spec.table)
+        table = store.table("bronze", spec.table)
+        rows.append(("bronze", spec.table, table.columns, before[spec.table], table.count()))
+    rows += [(layer, None, [], 0, 0) for layer in WAREHOUSE_LAYERS[1:]]
+    return store.spark.createDataFrame(
+        rows, "layer string, table_name string, column_names array<string>, rows_before bigint, rows_after bigint")
 
 
 def silver_plans(bronze: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:

@@ -560,11 +560,10 @@ def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.01) -> Da
 
 
 def order_values(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order value and country: the country is the one of the customer on the order's
-    lowest-sorting line (lines compared on all their columns)."""
-    line = F.struct(*[F.col(c) for c in ("product_number", "customer_id", "order_date",
-                                          "ship_date", "due_date", "sales_amount",
-                                          "quantity", "price")])
+    """Order value and country: the country is that of the customer on the order's first line
+    by product number and customer, NULLs last."""
+    line = F.struct(*[part for c in ("product_number", "customer_id")
+                      for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
     orders = fact.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
         _sum0("sales_amount").alias("order_value"),
         F.min(line)["customer_id"].alias("customer_id"))

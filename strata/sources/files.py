@@ -7,7 +7,9 @@ A CR at the end of a line is removed unless ``keep_cr`` is set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.sources import landing as lines_mod
@@ -15,8 +17,17 @@ from strata.sources.specs import BRONZE_SPECS, TableSpec
 from strata.sources.tables import written
 
 
+def path_below(base_uri: str) -> Column:
+    """The path of the file that a row comes from, relative to ``base_uri``."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", base_uri).rstrip("/") + "/"
+    start = F.instr(path, base)
+    return F.when(start > 0, F.substring(path, start + len(base), F.length(path))).otherwise(path)
+
+
 def read_lines(spark: SparkSession, base_uri: str) -> DataFrame:
-    """Every line of every ``*.csv`` under ``base_uri``, with the columns of delivered lines.
+    """Every line of every ``*.csv`` under ``base_uri`` (an absolute path or URI), with the columns
+    of delivered lines; ``file_path`` is relative to ``base_uri``.
 
     Large files are read in several blocks. A line's number is its place in its block plus
     the lines of the blocks before it.
@@ -26,7 +37,7 @@ def read_lines(spark: SparkSession, base_uri: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv").text(base_uri)
         .select(F.monotonically_increasing_id().alias("line_id"),
                 F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-                F.col("_metadata.file_path").alias("file_path"),
+                path_below(base_uri).alias("file_path"),
                 F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")), "lines")
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("file_path", "block").agg(F.min("line_id").alias("first"), F.count("*").alias("n")).select(

@@ -16,6 +16,7 @@ import json
 import re
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,7 +53,12 @@ class TableStore:
     def ensure_layers(self, layers=LAYERS) -> None:
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-                           f"LOCATION '{self.root}/{layer}'")
+                           f"LOCATION '{self.root}/_databases/{layer}'")
+
+    def drop_layers(self, layers: Sequence[str]) -> None:
+        """Drop layers with their tables. The tables' files lie outside the databases' own folders and stay."""
+        for layer in layers:
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database(layer)}` CASCADE")
 
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
@@ -132,14 +138,9 @@ class TableStore:
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows (each append commits as a whole, so readers never see half)."""
         self.ensure_layers([layer])
-        if self.exists(layer, name):
-            df.write.mode("append").insertInto(self.qualified(layer, name))
-        else:
-            location = f"{self.root}/{layer}/{name}/data"
-            df.write.mode("append").parquet(location)
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-            self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} ({ddl}) "
-                           f"USING parquet LOCATION '{location}'")
+        if not self.exists(layer, name):
+            self._create(layer, name, self._new_location(layer, name), df.schema)
+        df.write.mode("append").insertInto(self.qualified(layer, name))
 
     def has_blocks(self, layer: str, name: str) -> bool:
         return self.exists(layer, f"{name}_blocks")

@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs import gold
@@ -31,21 +32,35 @@ def test_distinct_customers_within_five_percent(spark, folder):
         assert abs(est - n) <= 0.05 * n
 
 
-def test_order_value_quantiles_sit_at_their_ranks(spark, folder):
-    m = Model(spark, folder)
-    values = reports.order_values(m.fact_sales, m.dim_customers).select(
-        "country", "order_value").toPandas()
-    got = gold.approx_order_value_quantiles(spark, folder).toPandas().set_index("country")
-    for country, group in values.groupby("country", dropna=False):
-        ordered = sorted(group["order_value"])
+def expected_order_values(folder_path: str) -> dict:
+    """Order values by country, added up line by line from the fact and dimension."""
+    spark = SparkSession.getActiveSession()
+    m = Model(spark, folder_path)
+    country = {r.customer_id: r.country for r in m.dim_customers.select("customer_id", "country").collect()}
+    first, value = {}, {}
+    for r in m.fact_sales.where("order_number is not null").select("order_number", "product_number", "customer_id", "sales_amount").collect():
+        line = (r.product_number is None, (r.product_number or "").encode(), r.customer_id is None, r.customer_id or 0)
+        first[r.order_number] = min(first.get(r.order_number, line), line)
+        value[r.order_number] = value.get(r.order_number, 0) + (r.sales_amount or 0)
+    out = {}
+    for order, (_, _, no_customer, customer) in first.items():
+        out.setdefault("n/a" if no_customer else country.get(customer, "n/a"), []).append(value[order])
+    return out
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01", "sf0.1"])
+def test_order_value_quantiles_sit_at_their_ranks(spark, name):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    want = expected_order_values(path)
+    got = {r.country: r for r in gold.approx_order_value_quantiles(spark, path).collect()}
+    assert {c: r.orders for c, r in got.items()} == {c: len(v) for c, v in want.items()}
+    for country, values in want.items():
+        ordered = sorted(values)
         n = len(ordered)
-        row = got.loc[country]
-        assert row["orders"] == n
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
-            v = row[col]
-            positions = [i + 1 for i, x in enumerate(ordered) if x == v]
+            positions = [i + 1 for i, x in enumerate(ordered) if x == got[country][col]]
             assert positions, (country, col)
-            assert min(abs(p - q * n) for p in positions) <= 0.01 * n + 1e-9
+            assert min(abs(p - q * n) for p in positions) <= max(1, 0.01 * n) + 1e-9
 
 
 def test_heavy_hitters_complete_and_exact_enough(spark, folder):

@@ -65,8 +65,10 @@ def test_bronze_load_from_files_and_empty_warehouse(spark, sf001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="strata-wh-"), "files_test")
     pipeline.init_warehouse(store)
     assert store.table("bronze", "crm_cust_info").count() == 0
+    report = pipeline.load_bronze_from_files(store, folder)
+    assert {r.file_path for r in report.collect()} == set(by_file)
     got = {r.table_name: (r.loaded, r.rejected)
-           for r in pipeline.load_bronze_from_files(store, folder).collect()}
+           for r in report.groupBy("table_name").agg(F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")).collect()}
     want = {r.table_name: (r.loaded, r.rejected)
             for r in loads.load_bronze(spark, sf001).collect()}
     assert got == want
@@ -97,16 +99,63 @@ def test_every_line_is_loaded_or_rejected_with_its_number(spark):
     assert [r.line_no for r in store.table("bronze", "quarantine").orderBy("line_no").collect()] == [2, 3, 3000]
 
 
-def test_too_many_errors_keep_all_tables_and_are_logged(spark):
-    folder, worse = tempfile.mkdtemp(prefix="strata-few-"), tempfile.mkdtemp(prefix="strata-many-")
+def test_files_over_the_error_limit_are_refused_as_a_whole(spark):
+    # made-up location files: a rejected line has a single field
+    folder = tempfile.mkdtemp(prefix="strata-limit-")
+    contents = {"LOC_A101_001.csv": (0, 10), "LOC_A101_002.csv": (0, 11), "LOC_A101_003.csv": (1089, 11), "LOC_A101_004.csv": (1088, 11),
+                "LOC_A101_005.csv": (0, 0), "erp/LOC A+101%_6.csv": (1, 0)}
+    for name, (good, bad) in contents.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("CID,CNTRY\n" + f"{name[9:12]},US\n" * good + "one field\n" * bad)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-wh-"), "limit_test")
+    report = {r.file_path: tuple(r)[1:] for r in pipeline.load_bronze_from_files(store, folder).collect()}
+    table = LOC_A101.table
+    assert report == {
+        "LOC_A101_001.csv": (table, "loaded", 10, 0, 10, 2), "LOC_A101_002.csv": (table, "refused", 11, 0, 11, 2),
+        "LOC_A101_003.csv": (table, "loaded", 1100, 1089, 11, 1091), "LOC_A101_004.csv": (table, "refused", 1099, 0, 11, 1090),
+        "LOC_A101_005.csv": (table, "loaded", 0, 0, 0, None), "erp/LOC A+101%_6.csv": (None, "refused", 1, 0, 0, None)}
+    assert {(r.cid, r["count"]) for r in store.table("bronze", table).groupBy("cid").count().collect()} == {("003", 1089)}
+    assert store.table("bronze", "quarantine").count() == 43
+
+
+def test_failed_table_keeps_all_tables_and_is_logged(spark, monkeypatch):
+    folder, later = tempfile.mkdtemp(prefix="strata-one-"), tempfile.mkdtemp(prefix="strata-two-")
     made_up_extracts(folder, ["AW-1,US", "one field"])
-    made_up_extracts(worse, ["AW-2,US", "one field", "another"])
+    made_up_extracts(later, ["AW-2,US"])
     store = TableStore(spark, tempfile.mkdtemp(prefix="strata-wh-"), "errors_test")
-    pipeline.load_bronze_from_files(store, folder, max_errors=1)
-    audit = AuditLog(store)
-    with pytest.raises(pipeline.TooManyErrors):
-        pipeline.load_bronze_from_files(store, worse, audit=audit, max_errors=1)
+    pipeline.load_bronze_from_files(store, folder)
+    audit, write = AuditLog(store), store.write_version
+
+    def fail_at_locations(df, layer, name):
+        if name == LOC_A101.table:
+            raise OSError("disk full " * 1000)
+        return write(df, layer, name)
+    monkeypatch.setattr(store, "write_version", fail_at_locations)
+    with pytest.raises(OSError):
+        pipeline.load_bronze_from_files(store, later, audit=audit)
     assert [r.cid for r in store.table("bronze", LOC_A101.table).collect()] == ["AW-1"]
     assert store.table("bronze", "quarantine").count() == 1
-    status = {r.table_name: r.status for r in audit.rows().collect()}
-    assert status[LOC_A101.table] == status["batch"] == "failed"
+    logged = {r.table_name: r for r in audit.rows().collect()}
+    assert logged[LOC_A101.table].status == logged["batch"].status == "failed"
+    assert logged[LOC_A101.table].message == "disk full " * 1000
+
+
+def test_reset_recreates_the_layers_but_keeps_the_audit_log(spark):
+    folder = tempfile.mkdtemp(prefix="strata-reset-")
+    made_up_extracts(folder, ["AW-1,US", "AW-2,US"])
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strata-wh-"), "reset_test")
+    pipeline.load_bronze_from_files(store, folder)
+    pipeline.load_silver(store, pipeline.bronze_tables(store))
+    logged = store.table("audit", "load_audit").count()
+
+    def counts(**options):
+        return {(r.layer, r.table_name): (r.rows_before, r.rows_after) for r in pipeline.init_warehouse(store, **options).collect()}
+    locations = ("bronze", LOC_A101.table)
+    assert counts()[locations] == (2, 2)
+    assert store.exists("silver", LOC_A101.table)
+    assert counts(reset=True)[locations] == (2, 0)
+    assert not store.exists("silver", LOC_A101.table) and not store.exists("bronze", "quarantine")
+    assert set(counts(reset=True).values()) == {(0, 0)}
+    assert store.table("audit", "load_audit").count() == logged
+    assert store.table("bronze", LOC_A101.table).schema == LOC_A101.schema
