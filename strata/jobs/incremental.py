@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from strata.jobs.loads import new_store
 from strata.plans import incremental as inc
 from strata.plans.deliveries import DeliveryProcessor
+from strata.plans.gold_deliveries import GoldDeliveries
 from strata.sources import landing as lines_mod
 from strata.sources.specs import BRONZE_SPECS, CUST_INFO, PRD_INFO, SALES_DETAILS
-from strata.sources.tables import read_table
+from strata.sources.tables import read_bronze, read_table
 
 
 def _good(spark: SparkSession, source_dir: str, spec) -> DataFrame:
@@ -56,3 +57,19 @@ def batch_restart_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     bronze = {s.table: read_table(spark, source_dir, s.table) for s in BRONZE_SPECS}
     processor = DeliveryProcessor(store, read_table(spark, source_dir, "landing_lines"), bronze)
     return processor.run()
+
+
+def dim_customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer's dimension row, from the given tables through all deliveries."""
+    store = new_store(spark, "customer_history")
+    deliveries = GoldDeliveries(store, read_table(spark, source_dir, "landing_lines"), read_bronze(spark, source_dir))
+    for batch_id in deliveries.batches():
+        deliveries.apply_customers(batch_id)
+    store.replace(deliveries.customer_history(), "gold", "dim_customers_history")
+    return store.table("gold", "dim_customers_history")
+
+
+def apply_deliveries_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold layer's row counts and sales after every delivery."""
+    store = new_store(spark, "gold_deliveries")
+    return GoldDeliveries(store, read_table(spark, source_dir, "landing_lines"), read_bronze(spark, source_dir)).run()

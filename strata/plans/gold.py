@@ -11,7 +11,9 @@ tasks, and converts a join to a broadcast only when the measured side is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import NOT_AVAILABLE
@@ -90,7 +92,15 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def match_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales lines with flags for a found customer and a found product."""
+    fact = flag_matches(fact, F.col("customer_id"), customers, "customer_id", "customer_found")
+    return flag_matches(fact, F.col("product_number"), products, "product_number",
+                        "product_found")
+
+
+def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
+               carry: Sequence[Column] = ()) -> DataFrame:
     """Exactly one row per silver sales line, with found-flags for both dimensions."""
     fact = sales.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -102,7 +112,6 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *carry,
     )
-    fact = flag_matches(fact, F.col("customer_id"), customers, "customer_id", "customer_found")
-    return flag_matches(fact, F.col("product_number"), products, "product_number",
-                        "product_found")
+    return match_dimensions(fact, customers, products)

@@ -169,7 +169,7 @@ class TableStore:
         location = self._new_location(layer, name)
         (df.withColumn("block", F.col(block_col).cast("bigint")).repartition("block")
          .write.partitionBy("block").parquet(location))
-        fresh = self.spark.read.parquet(location).select(F.col("block").cast("bigint")).distinct()
+        fresh = self.spark.read.schema("block bigint").parquet(location).distinct()
         places = fresh.select("block", F.lit(location).alias("location"), F.lit(df.schema.json()).alias("schema"))
         if self.has_blocks(layer, name):
             places = self.table(layer, f"{name}_blocks").join(fresh, "block", "left_anti").unionByName(places)
