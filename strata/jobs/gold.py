@@ -210,3 +210,9 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twelve-month forecast of total sales from the monthly history."""
     from strata.plans.modeling import monthly_sales_forecast as forecast
     return forecast(Model(spark, source_dir).fact_sales, horizon=12)
+
+
+def purchase_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance of buying again within 180 days, learned from earlier purchases only."""
+    from strata.plans import modeling
+    return modeling.purchase_prediction(Model(spark, source_dir).fact_sales)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.model import Model, published
+from strata.jobs.model import Model, new_store, published
 from strata.operators import quality as q
+from strata.plans import catalog, pipeline
 from strata.plans import quality as plans
 from strata.plans.silver import DEFAULT_AS_OF, EARLIEST_BIRTHDATE
+from strata.sources.landing import bind_extract, data_lines
 from strata.sources.specs import BRONZE_SPECS
+from strata.sources.tables import read_bronze, read_table, written
 
 SUFFIX_KEY = "AW00011000"
 
@@ -20,6 +23,33 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return published(plans.quality_report(bronze, m.sales, m.products, m.as_of), "quality", "report")
 
 
+def quality_report_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The thirteen checks on each delivery by itself, with violation rates and their change."""
+    landing = read_table(spark, source_dir, "landing_lines")
+    lines = written(data_lines(landing), "delivered")
+    delivered = {s.table: bind_extract(lines, s).where("reason is null") for s in BRONZE_SPECS}
+    return plans.quality_report_trend(delivered, landing.select("batch_id").distinct())
+
+
+def data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the bronze, silver and gold tables with its type, fill, distinct values and range."""
+    store, bronze = new_store(spark, "catalog"), read_bronze(spark, source_dir)
+    pipeline.load_silver(store, bronze)
+    pipeline.load_gold(store)
+    return catalog.data_catalog([("bronze", name, df) for name, df in bronze.items()] + [
+        (layer, name, store.table(layer, name)) for layer, names in (("silver", pipeline.SILVER_ORDER), ("gold", pipeline.GOLD_ORDER)) for name in names])
+
+
+def cleansing_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values kept, changed, lost and filled by the silver load, per column."""
+    return catalog.cleansing_impact(read_bronze(spark, source_dir))
+
+
+def preview_customer_cleansing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw customer row with its codes before and after the draft rules, without writing."""
+    return plans.preview_customer_cleansing(Model(spark, source_dir).bronze("crm_cust_info"))
+
+
 def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed sales lines ordered after shipping or after the due date."""
     return plans.check_date_order(Model(spark, source_dir).sales)

@@ -54,10 +54,11 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
               .where((F.col("rows") > 1) | F.col(key).isNull()))
 
 
-def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Number of rows whose key is NULL or shared with another row (one row out)."""
-    groups = check_primary_key(df, key)
-    return groups.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
+def primary_key_violations(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number of rows whose key is NULL or shared with another row: one row out, or one for
+    each group of ``by`` that has such rows."""
+    groups = df.groupBy(*by, key).agg(F.count(F.lit(1)).alias("rows")).where((F.col("rows") > 1) | F.col(key).isNull())
+    return groups.groupBy(*by).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def check_whitespace(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,66 +10,101 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import text
 from strata.operators import quality as q
+from strata.plans import silver
 from strata.plans.silver import DEFAULT_AS_OF, EARLIEST_BIRTHDATE
 
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "violations"]
 
 
-def _row_checks(df: DataFrame, table: str, checks: list[tuple[str, str, object]]
-                ) -> DataFrame:
-    """One scan of ``df``: count rows failing each (check, column, predicate)."""
-    counts = df.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(f"c{i}")
-                      for i, (_, _, pred) in enumerate(checks)])
+def _row_checks(df: DataFrame, table: str, checks: list[tuple[str, str, object]],
+                groups: DataFrame | None) -> DataFrame:
+    """One scan of ``df``: count rows failing each (check, column, predicate), in each of ``groups``."""
+    by = groups.columns if groups is not None else []
+    counts = df.groupBy(*by).agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(f"c{i}")
+                                   for i, (_, _, pred) in enumerate(checks)])
+    if by:
+        counts = groups.join(counts, by, "left")
     rows = F.array(*[F.struct(F.lit(table).alias("table_name"),
                               F.lit(check).alias("check_name"),
                               F.lit(column).alias("column_name"),
-                              F.col(f"c{i}").cast("bigint").alias("violations"))
+                              F.coalesce(f"c{i}", F.lit(0)).cast("bigint").alias("violations"))
                      for i, (check, column, _) in enumerate(checks)])
-    return counts.select(F.explode(rows).alias("r")).select("r.*")
+    return counts.select(*by, F.explode(rows).alias("r")).select(*by, "r.*")
 
 
-def _key_check(df: DataFrame, table: str, key: str) -> DataFrame:
-    return q.primary_key_violations(df, key).select(
-        F.lit(table).alias("table_name"), F.lit("primary_key").alias("check_name"),
-        F.lit(key).alias("column_name"), "violations")
+def _key_check(df: DataFrame, table: str, key: str, groups: DataFrame | None) -> DataFrame:
+    by = groups.columns if groups is not None else []
+    counts = q.primary_key_violations(df, key, by)
+    if by:
+        counts = groups.join(counts, by, "left")
+    return counts.select(
+        *by, F.lit(table).alias("table_name"), F.lit("primary_key").alias("check_name"),
+        F.lit(key).alias("column_name"), F.coalesce("violations", F.lit(0).cast("bigint")).alias("violations"))
 
 
 def quality_report(bronze: dict[str, DataFrame], silver_sales: DataFrame,
-                   silver_products: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Violation counts per table, check and column (exactly thirteen rows)."""
+                   silver_products: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                   groups: DataFrame | None = None) -> DataFrame:
+    """Violation counts per table, check and column (exactly thirteen rows).
+
+    With ``groups``, there are thirteen rows for each of its rows. All tables must have its columns,
+    and keys need to be unique only inside a group.
+    """
     cust = bronze["crm_cust_info"]
     parts = [
-        _key_check(cust, "crm_cust_info", "cst_id"),
+        _key_check(cust, "crm_cust_info", "cst_id", groups),
         _row_checks(cust, "crm_cust_info", [
             ("whitespace", c, q.whitespace_violation(F.col(c)))
-            for c in ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]),
+            for c in ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")], groups),
         _row_checks(bronze["erp_cust_az12"], "erp_cust_az12", [
             ("date_range", "bdate",
-             q.date_range_violation(F.col("bdate"), EARLIEST_BIRTHDATE, as_of))]),
+             q.date_range_violation(F.col("bdate"), EARLIEST_BIRTHDATE, as_of))], groups),
         _row_checks(bronze["erp_loc_a101"], "erp_loc_a101", [
-            ("length", "cid", q.length_violation(F.col("cid"), 11))]),
+            ("length", "cid", q.length_violation(F.col("cid"), 11))], groups),
         _row_checks(bronze["erp_px_cat_g1v2"], "erp_px_cat_g1v2", [
-            ("whitespace", c, q.whitespace_violation(F.col(c))) for c in ("cat", "subcat")]),
+            ("whitespace", c, q.whitespace_violation(F.col(c))) for c in ("cat", "subcat")], groups),
         _row_checks(silver_sales, "crm_sales_details", [
             ("date_order", "sls_order_dt",
              q.check_date_order(silver_sales, "sls_order_dt", "sls_ship_dt", "sls_due_dt")),
             ("consistency", "sls_sales",
              q.consistency_violation(F.col("sls_sales"), F.col("sls_quantity"),
-                                     F.col("sls_price")))]),
+                                     F.col("sls_price")))], groups),
         _row_checks(silver_products, "crm_prd_info", [
-            ("date_order", "prd_end_dt", F.col("prd_end_dt") < F.col("prd_start_dt"))]),
+            ("date_order", "prd_end_dt", F.col("prd_end_dt") < F.col("prd_start_dt"))], groups),
         _key_check(silver_products.where(F.col("prd_end_dt").isNull()), "crm_prd_info",
-                   "prd_key_order"),
+                   "prd_key_order", groups),
     ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.select(*REPORT_COLUMNS)
+    return out.select(*(groups.columns if groups is not None else []), *REPORT_COLUMNS)
+
+
+def quality_report_trend(delivered: dict[str, DataFrame], batches: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The quality report of every delivery by itself, with violation rates and their change.
+
+    ``delivered`` has the good bronze rows of all deliveries with their ``batch_id``, and ``batches`` one row per
+    ``batch_id``. The change is measured against the last earlier delivery that brought rows of the table.
+    """
+    report = quality_report(
+        delivered, silver.silver_sales(delivered["crm_sales_details"], carry=["batch_id"]),
+        silver.silver_products(delivered["crm_prd_info"], carry=["batch_id"], within=["batch_id"]), as_of, batches)
+    sizes = reduce(DataFrame.unionByName, [
+        df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name)) for name, df in delivered.items()])
+    earlier = (Window.partitionBy("table_name", "check_name", "column_name").orderBy("batch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))  # one row for each delivery
+    return (report.join(sizes, ["batch_id", "table_name"], "left")
+            .withColumn("rows", F.coalesce("rows", F.lit(0).cast("bigint")))
+            .withColumn("violation_rate", F.when(F.col("rows") > 0, F.col("violations") / F.col("rows")))
+            .withColumn("rate_change", F.col("violation_rate") - F.last("violation_rate", ignorenulls=True).over(earlier))
+            .select("batch_id", *REPORT_COLUMNS[:3], "rows", "violations", "violation_rate", "rate_change"))
 
 
 def check_date_order(sales: DataFrame) -> DataFrame:
@@ -104,6 +139,31 @@ def profile_value_lengths(erp: DataFrame, loc: DataFrame, cats: DataFrame) -> Da
             .unionByName(q.profile_lengths(cats, ["maintenance"], "erp_px_cat_g1v2")))
 
 
+def preview_customer_cleansing(cust: DataFrame) -> DataFrame:
+    """Every raw customer row with its old codes beside the decoded ones; nothing is written.
+
+    The codes are compared in any letter case and without trailing spaces, but with leading ones.
+    """
+    def decode(column: str, labels: dict[str, str]) -> Column:
+        code, out = F.upper(F.rtrim(F.col(column))), F.lit(text.NOT_AVAILABLE)
+        for value, label in labels.items():
+            out = F.when(code == value, label).otherwise(out)
+        return out
+    return preview(cust, {"cst_marital_status": decode("cst_marital_status", {"M": "Married", "S": "Single"}),
+                          "cst_gndr": decode("cst_gndr", {"F": "Female", "M": "Male"})})
+
+
+def preview(df: DataFrame, rules: dict[str, Column], keep_old: bool = True) -> DataFrame:
+    """``df`` with the columns in ``rules`` replaced by their new values, each behind its old one
+    (``<column>_old``) if ``keep_old`` is set."""
+    columns = []
+    for c in df.columns:
+        if c in rules and keep_old:
+            columns.append(F.col(c).alias(f"{c}_old"))
+        columns.append(rules[c].alias(c) if c in rules else F.col(c))
+    return df.select(*columns)
+
+
 def preview_country_cleansing(loc: DataFrame) -> DataFrame:
     """Each distinct raw country beside both cleansing rules; nothing is written."""
     return loc.groupBy(F.col("cntry").alias("cntry_old")).agg(

@@ -54,14 +54,15 @@ def version_order() -> list:
         F.col(c).asc_nulls_first() for c in ("prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
 
 
-def silver_products(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def silver_products(df: DataFrame, carry: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """Product versions with split keys, hyphenated names, typed cost, decoded line and
     end dates recomputed from the next version of the same full key.
 
+    ``within`` names columns that part the rows into separate histories.
     The next version is found with ``neighbours``, which splits a key holding many
     versions across tasks instead of sorting it in one.
     """
-    with_next = neighbours(df, ["prd_key"], version_order(), ["prd_start_dt"])
+    with_next = neighbours(df, [*within, "prd_key"], version_order(), ["prd_start_dt"])
     cat_id, key_order = text.split_product_key(F.col("prd_key"))
     return with_next.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
@@ -99,7 +100,8 @@ def silver_sales(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def silver_erp_customers(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def silver_erp_customers(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                         carry: Sequence[str] = ()) -> DataFrame:
     """ERP customer master: NAS prefix removed, impossible birth dates nulled, gender
     normalised. No dedup."""
     return df.select(
@@ -107,10 +109,12 @@ def silver_erp_customers(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
         text.null_outside(F.col("bdate").cast("date"), F.lit(EARLIEST_BIRTHDATE),
                           F.lit(as_of)).alias("bdate"),
         text.normalize_gender(F.col("gen")).alias("gen"),
+        *carry,
     )
 
 
-def silver_locations(df: DataFrame, rules: str = "literal") -> DataFrame:
+def silver_locations(df: DataFrame, rules: str = "literal",
+                     carry: Sequence[str] = ()) -> DataFrame:
     """ERP customer countries; ids lose their dashes.
 
     ``rules="literal"`` keeps the load's first-letter country rule (United Kingdom
@@ -122,10 +126,12 @@ def silver_locations(df: DataFrame, rules: str = "literal") -> DataFrame:
     return df.select(
         text.remove_all(F.col("cid"), "-").alias("cid"),
         standardize(F.col("cntry")).alias("cntry"),
+        *carry,
     )
 
 
-def silver_categories(df: DataFrame, rules: str = "literal") -> DataFrame:
+def silver_categories(df: DataFrame, rules: str = "literal",
+                      carry: Sequence[str] = ()) -> DataFrame:
     """ERP product categories with normalised ids and a Yes/No maintenance flag.
 
     ``rules="literal"`` tests the flag by length with the CR still attached (so
@@ -136,4 +142,5 @@ def silver_categories(df: DataFrame, rules: str = "literal") -> DataFrame:
         F.replace(text.trim_spaces(F.col("id")), F.lit("_"), F.lit("-")).alias("id"),
         "cat", "subcat",
         flag(F.col("maintenance")).alias("maintenance"),
+        *carry,
     )

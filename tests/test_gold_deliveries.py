@@ -44,7 +44,7 @@ def deliveries(spark, odd_dir):
     files = {
         "crm/batch=003/cust_info_000.csv": [f"{customer},AW99999999,Made,Up,M,F,2024-05-01", f"{known.cst_id},{key},Renamed,Person,S,M,2025-01-01"],
         "crm/batch=003/prd_info_000.csv": [f"99999999,BK-MT-{product},Made up,12,M,2024-05-01,"],
-        "erp/batch=003/LOC_A101_000.csv": ["AW-99999999,DE\r"]}
+        "erp/batch=003/LOC_A101_000.csv": ["AW-99999999,Germany\r"]}
     made_up = [(10**9 + 100 * k + n, 3, dt.datetime(2024, 5, 2), path, n + 1, line) for k, (path, lines) in enumerate(files.items())
                for n, line in enumerate(["header", *lines])]
     landing = landing.unionByName(spark.createDataFrame(made_up, landing.schema))
