@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 HOT = 10_000
 
 
-def attach(rows: DataFrame, values: DataFrame, key: str, uses: str, hot: int = HOT) -> DataFrame:
+def attach(rows: DataFrame, values: DataFrame, key: str | list[str], uses: str, hot: int = HOT) -> DataFrame:
     """``rows`` inner-joined with ``values`` on ``key``, however often a key occurs in ``rows``.
 
     ``values`` has each key once, and ``uses`` says how many rows have it. Keys used by one row in
@@ -19,4 +19,4 @@ def attach(rows: DataFrame, values: DataFrame, key: str, uses: str, hot: int = H
     often = F.col(uses) * hot >= total
     popular = F.broadcast(values.where(often).drop(uses))
     return (rows.join(popular, key)
-            .unionByName(rows.join(F.broadcast(values.where(often).select(key)), key, "left_anti").join(values.where(~often).drop(uses), key)))
+            .unionByName(rows.join(F.broadcast(popular.select(key)), key, "left_anti").join(values.where(~often).drop(uses), key)))

@@ -10,11 +10,11 @@ most company in all its buckets, which is the typical member of a group of copie
 documents that are still apart are compared with each other. So groups of many copies cost a
 few comparisons a document, and no link between components is left out.
 
-A bucket may hold a crowd of documents that are still apart, such as edited copies of one
-text that are just too far from it and from each other. There, two documents are compared
-only for one of two reasons. Either they share a shingle that the crowd's centre lacks, which
-is rare for separate edits. Or they share none, and the numbers of shingles that each has in
-common with the centre still allow enough similarity.
+Documents of a bucket that are still apart may be many, such as edited copies of one text that are
+just too far from it and from each other. Two of them are compared only for one of two reasons.
+Either they share a shingle that the bucket's centre lacks, which is rare for separate edits. Or
+they share none, and the numbers of shingles that each has in common with the centre still allow
+enough similarity.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
+from strata.llm.lookup import attach
 from strata.llm.shared import utf8_parts, written
 
 BANDS = (32, 4)  # buckets of a document, values in each
 FINE_BANDS = (200, 12)
-CROWD = 50
 DRAW = np.random.default_rng(20_240_607)
 MULTIPLIERS = DRAW.integers(1 << 62, 1 << 63, FINE_BANDS[0] * FINE_BANDS[1] // 2, np.uint64) | np.uint64(1)
 BYTES = DRAW.integers(1, 1 << 63, 256, np.uint64)
@@ -156,7 +156,7 @@ def against_centres(members: DataFrame, texts: DataFrame, width: int) -> DataFra
             .mapInArrow(split, "doc_id bigint, centre bigint, inside bigint, outside array<bigint>"))
 
 
-def crowd_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def open_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of ``members`` with one centre but different components that may be similar enough.
 
     ``members`` has ``doc_id``, ``centre``, ``component`` and ``n_shingles``.
@@ -196,15 +196,15 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
 
     Two documents are linked if their sets of ``width``-word shingles share at least
     ``percent`` of their union. The component is its smallest id. A document without words
-    is linked with nothing. Ids must be unique integers. The bands miss a pair at the
+    is linked with nothing. Ids are integers; repeated rows count once. The bands miss a pair at the
     threshold with a chance below one in ten million.
     """
     documents = documents.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     known = written(sketches(documents, width), "sketches")
     same = ["n_shingles", "sum", "xor"]
     groups = known.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = written(known.select("doc_id", *same).join(groups.where("n > 1"), same).where("doc_id > first")
-                     .select("doc_id", "first"), "copies")
+    copies = written(attach(known.select("doc_id", *same), groups.where("n > 1"), same, "n").where("doc_id > first")
+                     .select("doc_id", "first").distinct(), "copies")
 
     keyed = known.join(copies, "doc_id", "left_anti").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -213,7 +213,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
         "doc_id", F.struct("company", (-F.col("doc_id")).alias("minus_id")).alias("rank"))
     centres = crowded.join(known_by, "doc_id").groupBy("bucket").agg(F.max("rank").alias("centre"))
     buckets = written(crowded.join(centres, "bucket").drop("n"), "buckets")
-    texts = written(documents.join(buckets.select("doc_id").distinct(), "doc_id"), "texts")
+    texts = written(documents.join(buckets.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
     with_centre = lambda rows: rows.select(F.greatest("doc_id", -F.col("centre.minus_id")).alias("a"),
                                            F.least("doc_id", -F.col("centre.minus_id")).alias("b")).where("a > b").distinct()
@@ -236,20 +236,15 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     component = F.coalesce("component", "doc_id").alias("component")
     placed = lambda rows: rows.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", "n_shingles", component, (-F.col("centre.minus_id")).alias("centre"))
-    mixed_buckets = (placed(buckets).groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
-                     .where("least < most").select("bucket", "n"))
-    still = written(placed(buckets).join(mixed_buckets, "bucket"), "open")
-    members = still.where(F.col("n") > CROWD).select("doc_id", "centre", "component", "n_shingles").distinct()
-    few = still.where(F.col("n") <= CROWD)
-    near = (few.alias("x").join(few.alias("y"), F.expr(
-        "x.bucket = y.bucket and x.doc_id > y.doc_id and x.component != y.component"
-        f" and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-    rest = near.union(crowd_pairs(members, texts, width, percent)).distinct().join(tested, ["a", "b"], "left_anti")
+    mixed_buckets = (placed(buckets).groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                     .where("least < most").select("bucket"))
+    members = written(placed(buckets).join(mixed_buckets, "bucket", "left_semi")
+                      .select("doc_id", "centre", "component", "n_shingles").distinct(), "open")
+    rest = open_pairs(members, texts, width, percent).join(tested, ["a", "b"], "left_anti")
     edges = edges.union(written(linked(rest, texts, width, percent), "links"))
     found = components(edges)
 
     first = F.coalesce("first", "doc_id")
-    return (known.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first", first)
+    return (known.select("doc_id", "n_shingles").distinct().join(copies, "doc_id", "left").withColumn("first", first)
             .join(found, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))

@@ -49,6 +49,12 @@ def test_odd_texts(spark):
     assert near_copies(df.limit(0)).collect() == []
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(4, "a b c d e f g"), (9, "a b c d e f g"), (2, "other words here now"), (3, None)] * 3
+    found = near_copies(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), width=4)
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 2), (3, 0, 3), (4, 4, 4), (9, 4, 4)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, k) for k in range(8, 60)] + [(5, 5), (7, 8)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
