@@ -21,11 +21,12 @@ from strata.llm.shared import sample_per_class, utf8_parts
 
 TERMS = 2048
 REPEAT_WEIGHT = 6
+ROWS = 256  # texts scored at once, each against all labelled vectors
 
 
 def term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Blocks of term counts, a row for each text."""
-    for _, offsets, data in utf8_parts(texts):
+    for _, offsets, data in utf8_parts(texts, rows=ROWS):
         codes = data.astype(np.uint32)
         hashed = (codes[:-2] * np.uint32(0x9E3779B1) ^ codes[1:-1] * np.uint32(0x85EBCA77) ^ codes[2:] * np.uint32(0xC2B2AE3D))
         hashed = (hashed * np.uint32(0x27D4EB2F)) >> np.uint32(21)
@@ -68,12 +69,11 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id"
     """Learn from at most ``per_class`` labelled documents of each class.
 
     ``labels`` holds ``key`` and ``label`` (0 or 1; other values are left out). Only this
-    bounded sample reaches the driver, as term counts.
+    bounded sample reaches the driver, as term counts. Repeated labels of a document count once. If no document
+    has a label, every score is 0.5, and with labels of one class only, it is that class.
     """
     known = labels.select(key, label).where(F.col(label).isin(0, 1)).dropDuplicates([key])
     sizes = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
-    if len(sizes) < 2:
-        raise ValueError("labelled documents of both classes are needed")
 
     @F.arrow_udf("binary")
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -84,6 +84,9 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id"
     sample = sample_per_class(known, label, key, per_class)
     rows = (documents.select(key, text).join(F.broadcast(sample), key)
             .select(key, label, packed(F.col(text)).alias("counts")).collect())
+    if not rows:
+        flat = np.zeros((TERMS + 1, dimensions), np.float32)
+        return Votes(flat[:, 0], flat, flat[:1], np.full(1, 0.5, np.float32), np.ones(1, np.float32), neighbours)
     rows.sort(key=lambda r: r[0])
     counts = np.stack([np.frombuffer(r.counts, np.uint16) for r in rows]).astype(np.float32)
     classes = np.array([r[1] for r in rows], np.float32)
@@ -92,7 +95,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id"
     weighted = np.log1p(counts) * weights
     _, axes = np.linalg.eigh(weighted.T @ weighted)
     model = Votes(weights, np.ascontiguousarray(axes[:, -dimensions:]), np.zeros(0), classes,
-                  np.where(classes == 1, sizes[1] / classes.sum(), sizes[0] / (1 - classes).sum()).astype(np.float32), neighbours)
+                  np.where(classes == 1, sizes.get(1, 0) / max(1, classes.sum()), sizes.get(0, 0) / max(1, (1 - classes).sum())).astype(np.float32), neighbours)
     model.vectors = model.project(counts)
     return model
 

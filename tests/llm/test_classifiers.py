@@ -3,8 +3,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm import toxicity
+from strata.llm import quality_votes, toxicity
 from strata.llm.queries import score_quality, score_toxicity
 
 
@@ -55,3 +56,10 @@ def test_long_words_are_read_to_their_end(spark):
     docs = spark.createDataFrame([(1, start + end), (2, start + "zorgblat" + end), (3, signs), (4, signs + "丑丒专且丕世" + signs)], "doc_id int, text string")
     found = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.score(docs.text, model, docs).alias("score")).collect()}
     assert max(found[1], found[3]) < 0.3 < min(found[2], found[4]), found
+
+
+def test_quality_without_labels_or_with_one_class(spark):
+    documents = spark.createDataFrame([(1, "some words"), (2, None), (3, "")], "doc_id bigint, text string")
+    for labels, want in (([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, None)], 0.0)):
+        model = quality_votes.fit(documents, spark.createDataFrame(labels, "doc_id bigint, quality int"), "quality")
+        assert [r[0] for r in documents.select(quality_votes.score(F.col("text"), model, documents)).collect()] == [want] * 3
