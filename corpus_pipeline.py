@@ -28,10 +28,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of 100 bytes or more that the corpus has held before."""
-    cut = repeats.without_repeats(docs).select("doc_id", repeats.kept_text(F.col("kept")).alias("kept"))
-    return (docs.withColumn("empty", F.col("text").isNull()).drop("text", "n_chars").join(cut, "doc_id")
-            .withColumn("text", F.when(~F.col("empty"), F.col("kept"))).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    cut = repeats.without_repeats(docs.select("doc_id", "text")).select("doc_id", repeats.kept_text(F.col("kept")).alias("__kept_text"))
+    text = F.when(F.col("text").isNotNull(), F.col("__kept_text"))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.join(cut, "doc_id").select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
