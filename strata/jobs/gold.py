@@ -167,6 +167,12 @@ def daily_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_sales_calendar(Model(spark, source_dir).fact_sales)
 
 
+def customer_monthly_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and sales of every customer by the end of each month, as a gold table."""
+    snapshot = reports.customer_monthly_snapshot(Model(spark, source_dir).fact_sales)
+    return published(snapshot, "gold", "customer_monthly_snapshot")
+
+
 def unusual_sales_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines whose price is far from the product's median price."""
     return reports.unusual_sales_amounts(Model(spark, source_dir).fact_sales)

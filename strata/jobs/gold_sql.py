@@ -333,6 +333,23 @@ SELECT c.day, coalesce(d.lines, 0) AS lines, coalesce(d.total_sales, 0) AS total
             RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS trailing_7d
 FROM c LEFT JOIN d ON c.day = d.day""")
 
+CUSTOMER_MONTHLY_SNAPSHOT = gold("""
+WITH b AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM fact_sales
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+g AS (SELECT f.customer_id, m.month
+      FROM (SELECT customer_id, min(month) AS first_month FROM b GROUP BY 1) f
+      JOIN (SELECT DISTINCT month FROM b) m ON m.month >= f.first_month)
+SELECT g.customer_id, g.month,
+       count(DISTINCT b.order_number) FILTER (b.month = g.month) AS orders,
+       CAST(coalesce(sum(b.sales_amount) FILTER (b.month = g.month), 0) AS BIGINT) AS sales,
+       count(DISTINCT b.order_number) AS orders_to_date,
+       CAST(coalesce(sum(b.sales_amount), 0) AS BIGINT) AS sales_to_date,
+       CAST(coalesce(sum(b.sales_amount) FILTER (b.month > g.month - INTERVAL 12 MONTH), 0)
+            AS BIGINT) AS sales_12m,
+       CAST(last_day(g.month) - max(b.order_date) AS INTEGER) AS days_since_order
+FROM g JOIN b ON b.customer_id = g.customer_id AND b.month <= g.month
+GROUP BY g.customer_id, g.month""")
+
 UNUSUAL_SALES_AMOUNTS = gold("""
 WITH p AS (SELECT * FROM fact_sales WHERE price > 0),
 t AS (SELECT product_number, quantile_disc(price, 0.5) AS typical FROM p GROUP BY product_number)

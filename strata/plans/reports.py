@@ -290,32 +290,60 @@ def product_cost_history(products: DataFrame) -> DataFrame:
 def sales_at_version_cost(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Attach the product version valid on each line's order date and the margin.
 
-    Lines are first collapsed to distinct (order, product, date, sales, quantity) with
-    their copy count; each distinct line joins the versions of its product number
-    (a range condition on the equi-join), keeps the best valid version with a partial
-    max aggregate, and is expanded back to its copies, so no row id is needed and the
-    output has exactly one row per fact row.
+    All lines of a product and day have the same version. So versions are looked up once for each
+    product and day, which the calendar bounds however many lines a product has, and
+    the lines then join that list by equality. Versions of one product that cover the same days
+    are reduced to the one that wins before the lookup. Every fact row gives one row.
     """
-    cols = ["order_number", "product_number", "order_date", "sales_amount", "quantity"]
-    lines = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    versions = products.where(F.col("prd_key_order").isNotNull()).select(
+    day = ["product_number", "order_date"]
+    versions = products.where(F.col("prd_key_order").isNotNull()).groupBy(
         F.col("prd_key_order").alias("__pn"), F.col("prd_start_dt").alias("__start"),
-        F.col("prd_end_dt").alias("__end"), F.col("prd_id").alias("__id"),
-        F.col("prd_cost").alias("__cost"))
-    valid = ((lines["product_number"] == versions["__pn"])
-             & (versions["__start"] <= lines["order_date"])
-             & (versions["__end"].isNull() | (lines["order_date"] <= versions["__end"])))
-    best = lines.join(versions, valid, "left").groupBy(*cols, "__copies").agg(
-        F.max(F.when(F.col("__pn").isNotNull(),
-                     F.struct("__start", "__id", "__cost"))).alias("__best"))
-    cost = F.col("__best.__cost")
-    return (best.select(*cols, F.col("__best.__id").alias("version_id"),
-                        cost.alias("cost_at_order"),
-                        (F.col("sales_amount") - F.col("quantity") * cost).alias("margin"),
-                        F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int")))
-                        .alias("__copy"))
-            .select("order_number", "product_number", "order_date", "sales_amount",
-                    "quantity", "version_id", "cost_at_order", "margin"))
+        F.col("prd_end_dt").alias("__end")).agg(
+        F.max(F.struct("prd_id", "prd_cost")).alias("__version"))
+    valid = ((F.col("product_number") == F.col("__pn"))
+             & (F.col("__start") <= F.col("order_date"))
+             & (F.col("__end").isNull() | (F.col("order_date") <= F.col("__end"))))
+    best = (fact.select(*day).distinct().join(versions, valid).groupBy(*day)
+            .agg(F.max(F.struct("__start", "__version")).alias("__best")))
+    cost = F.col("__best.__version.prd_cost")
+    return fact.join(best, day, "left").select(
+        "order_number", *day, "sales_amount", "quantity",
+        F.col("__best.__version.prd_id").alias("version_id"), cost.alias("cost_at_order"),
+        (F.col("sales_amount") - F.col("quantity") * cost).alias("margin"))
+
+
+def customer_monthly_snapshot(fact: DataFrame) -> DataFrame:
+    """Where every customer stood at the end of each month since the first order.
+
+    Lines are reduced to one row per customer, order and month first. An order counts
+    towards ``orders_to_date`` in its first month only. The windows then run over a customer's
+    months, so the calendar bounds them. Lines without a customer or a date are left out.
+    """
+    orders = _dated(fact).where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", "order_number", _month().alias("month")).agg(
+        F.sum("sales_amount").alias("sales"), F.max("order_date").alias("latest"))
+    first_month = F.min("month").over(Window.partitionBy("customer_id", "order_number"))
+    active = materialize(
+        orders.withColumn("is_new", F.col("month") == first_month).groupBy("customer_id", "month").agg(
+            F.count("order_number").alias("orders"),
+            F.count(F.when(F.col("is_new"), F.col("order_number"))).alias("new_orders"),
+            _sum0("sales").alias("sales"), F.max("latest").alias("latest")))
+
+    months = active.agg(F.collect_set("month").alias("months"))  # one row
+    since_first = F.filter("months", lambda month: month >= F.col("first_month"))
+    grid = (active.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+            .crossJoin(F.broadcast(months)).select("customer_id", F.explode(since_first).alias("month")))
+    customer = Window.partitionBy("customer_id")
+    to_date = customer.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    last_year = customer.orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-11, 0)
+    none = F.lit(0).cast("bigint")
+    return grid.join(active, ["customer_id", "month"], "left").select(
+        "customer_id", "month", F.coalesce("orders", none).alias("orders"),
+        F.coalesce("sales", none).alias("sales"),
+        F.sum("new_orders").over(to_date).alias("orders_to_date"),
+        F.sum("sales").over(to_date).alias("sales_to_date"),
+        F.coalesce(F.sum("sales").over(last_year), none).alias("sales_12m"),
+        F.datediff(F.last_day("month"), F.max("latest").over(to_date)).alias("days_since_order"))
 
 
 def unusual_sales_amounts(fact: DataFrame, tolerance: float = 0.5) -> DataFrame:
