@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,7 +39,8 @@ CLOSES = {
 }
 ENDS_PARAGRAPH = (SPACED | PLAIN) - set("html body li td th tr dt dd caption thead tbody tfoot option".split())
 SCOPES = {"table", "td", "th", "caption", "html", "button", "object"}
-NO_SCOPE: set[str] = set()
+#: A longer cell does not widen its column, so that one long text can't pad every row of its table.
+WIDEST = 400
 
 
 @dataclass(slots=True)
@@ -45,22 +48,21 @@ class Element:
     tag: str
     attributes: str = ""
     children: list[Element | str] = field(default_factory=list)
+    rows: list[dict[int, str]] | None = None  # of a table: the text of its cells by column
 
 
 def parse(page: str) -> Element:
     """The tree of a page. Missing and stray end tags never lose text."""
     root = Element("#root")
     stack, at = [root], 0
+    depths: dict[str, list[int]] = defaultdict(list)  # where elements of each tag are open, so no tag searches the stack
 
-    def close(tags: set[str], within: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                del stack[depth:]
-                if stack[-1].tag in tags:
-                    continue
-                return
-            if stack[depth].tag in within:
-                return
+    def innermost(tags: set[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
+
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            depths[stack.pop().tag].pop()
 
     while (found := TOKEN.search(page, at)) is not None:
         if found.start() > at:
@@ -68,19 +70,18 @@ def parse(page: str) -> Element:
         at, end, tag = found.end(), found[1], found[2]
         if end:
             end = end.lower()
-            close({end}, NO_SCOPE if end in SCOPES or end in ("body", "tr") else SCOPES)
+            if depths[end] and (end in SCOPES or end in ("body", "tr") or depths[end][-1] > innermost(SCOPES)):
+                close(depths[end][-1])
         elif tag:
             tag = tag.lower()
             if tag in CLOSES:
                 tags, within = CLOSES[tag]
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth].tag in within:
-                        break
-                    if stack[depth].tag in tags and (depth == 1 or stack[depth - 1].tag not in tags):
-                        del stack[depth:]
-                        break
-            elif tag in ENDS_PARAGRAPH:
-                close({"p"}, SCOPES)
+                around = innermost(within)
+                inside = [depths[t][k] for t in tags if (k := bisect_right(depths[t], around)) < len(depths[t])]
+                if inside:
+                    close(min(inside))
+            elif tag in ENDS_PARAGRAPH and depths["p"] and depths["p"][-1] > innermost(SCOPES):
+                close(depths["p"][-1])
             element = Element(tag, found[3] or "")
             stack[-1].children.append(element)
             if tag in RAW:
@@ -88,6 +89,7 @@ def parse(page: str) -> Element:
                 inner, at = page[at:stop.start() if stop else len(page)], stop.end() if stop else len(page)
                 element.children.append(html.unescape(inner) if tag == "textarea" else inner)
             elif tag not in VOID and not element.attributes.rstrip().endswith("/") or tag in ("div", "p", "span"):
+                depths[tag].append(len(stack))
                 stack.append(element)
     if at < len(page):
         stack[-1].children.append(html.unescape(page[at:]))
@@ -165,7 +167,9 @@ def render(root: Element, page: Page) -> None:
             page.gap, page.space = page.gap + 1 if page.out else 0, False
             continue
         if tag == "table":
-            table(node, page)
+            page.block(2)
+            work.append((None, False, lambda rows=node.rows: write_rows(rows, page)))
+            work += reversed([(part, False, None) for part in outside_cells(node)])
             continue
         lines = 2 if tag in SPACED else 1 if tag in PLAIN else 0
         if tag in ("ul", "ol", "menu") and page.indent:
@@ -194,50 +198,102 @@ def bullet_of(item: Element) -> str:
     return f"{number[1]}. " if number else "- "
 
 
-def table(node: Element, page: Page) -> None:
-    """Rows of cells padded to the width of their column; a nested table fills one cell."""
-    rows: list[list[str]] = []
-    work = [(child, None) for child in reversed(node.children)]
-    page.block(2)
+def table_parts(node: Element) -> Iterator[Element | str]:
+    """Row groups, rows, cells and whatever else stands between them, in the order of the page."""
+    work = list(reversed(node.children))
     while work:
-        child, _ = work.pop()
-        if isinstance(child, str):
-            page.flow(child)  # text between cells is shown before the table
-        elif hidden(child):
+        part = work.pop()
+        if isinstance(part, str) or not hidden(part):
+            yield part
+            if isinstance(part, Element) and part.tag in ("tr", "thead", "tbody", "tfoot", "colgroup", "form"):
+                work += reversed(part.children)
+
+
+def outside_cells(node: Element) -> list[Element | str]:
+    """What a table holds outside its cells; it is shown before the table."""
+    return [part if isinstance(part, str) else Element("div", "", [part]) for part in table_parts(node)
+            if isinstance(part, str) or part.tag not in ("td", "th", "tr", "thead", "tbody", "tfoot", "colgroup", "form")]
+
+
+def span(found: dict[str, str], name: str) -> int:
+    value = found.get(name, "").strip()
+    return int(value) if value.isascii() and value.isdecimal() and len(value) < 10 else 1
+
+
+def cell_rows(node: Element) -> list[dict[int, str]]:
+    """The cells of a table by row and column. A cell over several rows keeps its columns free in the later ones."""
+    rows: list[dict[int, str]] = []
+    taken: dict[int, tuple[int, int]] = {}  # first column -> column after the cell, row after the cell
+    column = 0
+    for part in table_parts(node):
+        if isinstance(part, str) or part.tag not in ("td", "th", "tr", "thead", "tbody", "tfoot"):
             continue
-        elif child.tag in ("td", "th"):
-            cell = Page()
-            render(Element("#cell", "", child.children), cell)
-            if not rows:
-                rows.append([])
-            rows[-1].append(SPACES.sub(" ", "".join(cell.out)).strip())
-            span = attributes(child).get("colspan", "1") if child.attributes else "1"
-            rows[-1] += [""] * (min(int(span), 100) - 1 if span.isdecimal() else 0)
-        elif child.tag in ("tr", "thead", "tbody", "tfoot", "colgroup", "form"):
-            if child.tag == "tr":
-                rows.append([])
-            work += [(c, None) for c in reversed(child.children)]
-        else:
-            render(Element("#part", "", [child]), page)
-            page.block(1)
-    widths = [max((len(row[k]) for row in rows if k < len(row)), default=0) for k in range(max(map(len, rows), default=0))]
+        if part.tag not in ("td", "th"):
+            column = 0
+            if part.tag == "tr":
+                rows.append({})
+                taken = {k: v for k, v in taken.items() if v[1] >= len(rows)}
+            else:
+                taken = {}
+            continue
+        if not rows:
+            rows.append({})
+        while column in taken:
+            column = taken[column][0]
+        cell = Page()
+        render(Element("#cell", "", part.children), cell)
+        rows[-1][column] = SPACES.sub(" ", "".join(cell.out)).strip()
+        found = attributes(part) if part.attributes else {}
+        after, down = column + max(1, span(found, "colspan")), span(found, "rowspan")
+        if down != 1:  # 0 reaches to the end of the row group
+            taken[column] = after, len(rows) + down - 1 if down else 1 << 40
+        column = after
+    return rows
+
+
+def write_rows(rows: list[dict[int, str]], page: Page) -> None:
+    """Rows of cells, each starting where its column starts unless a long cell before it goes further."""
+    widths: dict[int, int] = defaultdict(int)
+    for row in rows:
+        for column, text in row.items():
+            widths[column] = max(widths[column], len(text) if len(text) <= WIDEST else 0)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column], at = at, at + widths[column] + 2
     page.block(1 if page.gap < 2 else 2)
     for row in rows:
-        line = "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip()
+        line, length = [], 0
+        for column, text in row.items():
+            if text:
+                gap = max(starts[column] - length, 2 if length else 0)
+                line += " " * gap, text
+                length += gap + len(text)
         if line:
-            page.write(line)
+            page.write("".join(line))
             page.block(1)
     page.block(2)
 
 
 def visible_text(page: str) -> str:
-    out = Page()
-    render(parse(page), out)
+    """The text that a page shows. Inner tables are laid out before the tables around them, at any depth."""
+    root, out = parse(page), Page()
+    work, tables = [root], []
+    while work:
+        node = work.pop()
+        if node.tag == "table":
+            tables.append(node)
+        work += [child for child in node.children if isinstance(child, Element) and not hidden(child)]
+    for node in reversed(tables):
+        node.rows = cell_rows(node)
+    render(root, out)
     return "".join(out.out).replace("\xa0", " ").strip("\n")
 
 
 def extract_text(page: Column) -> Column:
-    """The visible text of HTML: null for null, an empty text if nothing is shown."""
+    """The visible text of HTML: null for null, an empty text if nothing is shown.
+
+    Equal pages give equal texts. Pages are read whole, one at a time, so a task needs memory for its largest page.
+    """
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 65_537
@@ -47,11 +47,28 @@ def place_rows(df: DataFrame, key: str, shards: Sequence[str], slots: int = SLOT
     """
     owners = F.lit(",".join(map(str, fill_slots(shards, slots))))
     names = F.array(*map(F.lit, shards))
+    longest = max(map(len, df.columns), default=0)
+    key_slot, slot, owner, shard = (name.ljust(longest + 1, "_") for name in ("key_slot", "slot", "owner", "shard"))  # clash with no column
     table = (df.sparkSession.range(1)
-             .select(F.posexplode(F.split(owners, ",")).alias("__slot", "__owner"))
-             .select("__slot", F.get(names, F.col("__owner").cast("int")).alias("__shard")))
-    slot = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(slots))
+             .select(F.posexplode(F.split(owners, ",")).alias(slot, owner))
+             .select(slot, F.get(names, F.col(owner).cast("int")).alias(shard)))
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() != into.lower()]
-    return (df.withColumn("__key_slot", slot)
-            .join(F.broadcast(table), F.col("__key_slot") == F.col("__slot"))
-            .select(*kept, F.col("__shard").alias(into)))
+    return (df.withColumn(key_slot, F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(slots)))
+            .join(F.broadcast(table), F.col(key_slot) == F.col(slot))
+            .select(*kept, F.col(shard).alias(into)))
+
+
+def write_shards(placed: DataFrame, path: str, into: str = "shard") -> None:
+    """Write whole rows as Parquet, with one folder under ``path`` for each value of ``into``.
+
+    Rows are shuffled once. Spark then splits shards that are larger than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` over several tasks and files, and lets one task write
+    several small ones. So neither a hot key nor a large input gives files that one task can't write.
+    ``path`` must not exist yet. An empty table gives a folder without shards.
+    """
+    placed.hint("rebalance", into).write.partitionBy(into).parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The rows of all written shards, with the columns of ``like``; reading one shard reads only its folder."""
+    return spark.read.schema(like.schema).parquet(path).select(*[F.col(f"`{c}`") for c in like.columns])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import divergence, layout, leaks, near_copies, pieces, placement, quality_votes, repeats, toxicity, url_filter
 from strata.llm.shared import corpus_table
+from strata.session import run_dir
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -62,8 +63,11 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    return placement.place_rows(corpus_table(spark, folder, "documents").select("doc_id", "source"), "doc_id", SHARDS)
+    """Write whole documents by shard, and return the shard in which each is found."""
+    placed = placement.place_rows(corpus_table(spark, folder, "documents"), "doc_id", SHARDS)
+    path = f"{run_dir(spark, 'shards')}/documents"
+    placement.write_shards(placed, path)
+    return placement.read_shards(spark, path, placed).select("doc_id", "source", "shard")
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:

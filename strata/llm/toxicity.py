@@ -268,14 +268,17 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id"
         per_class: int = 2000, longest: int = 40_000) -> ToxicityModel:
     """Learn from at most ``per_class`` labelled texts of each class, each of up to ``longest`` characters.
 
-    Labels other than 0 and 1 are left out. Only this bounded sample reaches the driver.
+    Labels other than 0 and 1 are left out. Only this bounded sample reaches the driver. Repeated labels of a
+    document count once. Without labelled texts every text with words scores 0.5, and with texts of one class
+    only, that class.
     """
     known = labels.select(key, label).where(F.col(label).isin(0, 1)).dropDuplicates([key])
     sample = sample_per_class(known, label, key, per_class)
     rows = (documents.select(key, text).where(F.length(text) <= longest).join(F.broadcast(sample), key)
             .select(key, label, text).collect())
-    if len({r[1] for r in rows}) < 2:
-        raise ValueError("labelled texts of both classes are needed")
+    classes = {int(r[1]) for r in rows}
+    if len(classes) < 2:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), Network.fresh(), slope=0.0, shift={(): 0.0, (0,): -40.0, (1,): 40.0}[tuple(classes)])
     rows.sort(key=lambda r: r[0])
     return train([r[2] for r in rows], np.array([r[1] for r in rows], np.float32))
 

@@ -63,3 +63,12 @@ def test_quality_without_labels_or_with_one_class(spark):
     for labels, want in (([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, None)], 0.0)):
         model = quality_votes.fit(documents, spark.createDataFrame(labels, "doc_id bigint, quality int"), "quality")
         assert [r[0] for r in documents.select(quality_votes.score(F.col("text"), model, documents)).collect()] == [want] * 3
+
+
+def test_toxicity_without_labels_or_with_one_class(spark):
+    documents = spark.createDataFrame([(1, "some words", 0), (2, None, 0), (3, "", 0)], "doc_id bigint, text string, toxic int")
+    for labels, want in (([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, None)], 0.0)):
+        model = toxicity.fit(documents.drop("toxic"), spark.createDataFrame(labels, "doc_id bigint, toxic int"), "toxic")
+        found = [r[0] for r in documents.select(toxicity.score(F.col("text"), model, documents)).collect()]
+        assert np.allclose(found, [want, 0, 0])
+    assert documents.limit(0).select(toxicity.score(F.col("text"), model, documents)).collect() == []

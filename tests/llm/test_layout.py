@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ PAGES = [
     ("</p></div>stray ends", "stray ends"),
     ("<b>bo</b>ld <i> it </i>x", "bold it x"),
     ("<input type=hidden value=1><a href='a>b'>link</a>", "link"),
+    ("<div hidden><div>no</div>no</div>yes", "yes"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d</table>", "a  b\n   c\nd"),
+    ("<table><tr><td colspan=900000000>a<td>b<tr><td>c</table>", "a  b\nc"),
+    ("<table>x<tr><td>1</table>", "x\n1"),
+    ("<table><tr><td>" + "w" * 500 + "<td>b<tr><td>c<td>d</table>", "w" * 500 + "  b\nc  d"),
+    ("<table><tr><td>" * 3000 + "deep", "deep"), ("<table>" * 3000 + "deep", "deep"),
     ("", ""), ("<div>" * 5000 + "deep", "deep"), ("<", "<"),
 ]
 
@@ -31,3 +40,13 @@ def test_column_keeps_null_and_long_pages(spark):
     df = spark.createDataFrame([(p,) for p in pages], "html string").coalesce(1)
     out = [r[0] for r in df.select(extract_text(F.col("html"))).collect()]
     assert out[:2] == [None, ""] and out[2].count("x") == 20_000
+
+
+def test_time_grows_with_the_page_not_with_its_open_elements():
+    """Every stray end tag would search all open elements if they were not counted."""
+    def seconds(n):
+        start = time.process_time()
+        assert visible_text("<div>" * n + "</b></p>" * n + "x") == "x"
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(40_000) < 5
