@@ -257,10 +257,17 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 700) -> ToxicityMod
 def calibrate(model: ToxicityModel, worst: np.ndarray, labels: np.ndarray) -> None:
     """Logistic regression of the label on the worst window, since long texts have more windows."""
     x = np.column_stack([np.clip(worst, -12, 12), np.ones(len(worst))])
-    w = np.array([1.0, 0.0])
+    start = w = np.array([1.0, 0.0])
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, x @ w).sum() - labels @ (x @ w) + 0.025 * ((w - start) ** 2).sum()
+
     for _ in range(50):
-        p = np.clip(sigmoid(x @ w), 1e-6, 1 - 1e-6)
-        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(2), x.T @ (labels - p) - 0.05 * (w - [1, 0]))
+        p = sigmoid(x @ w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(2), x.T @ (labels - p) - 0.05 * (w - start))
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:  # a full step can go too far, and then never come back
+            step = step / 2
+        w = w + step
     model.slope, model.shift = float(max(w[0], 0.05)), float(w[1])
 
 

@@ -72,3 +72,13 @@ def test_toxicity_without_labels_or_with_one_class(spark):
         found = [r[0] for r in documents.select(toxicity.score(F.col("text"), model, documents)).collect()]
         assert np.allclose(found, [want, 0, 0])
     assert documents.limit(0).select(toxicity.score(F.col("text"), model, documents)).collect() == []
+
+
+def test_calibration_of_well_separated_texts():
+    """Few toxic texts far from the others must not drive the curve away from both."""
+    for low, high in ((-12, 12), (-11, 3), (-3, 11), (-12, -9)):
+        model = toxicity.ToxicityModel(np.zeros(1), toxicity.Network.fresh())
+        worst, labels = np.array([low] * 268 + [high] * 37, np.float32), np.array([0] * 268 + [1] * 37, np.float32)
+        toxicity.calibrate(model, worst, labels)
+        clean, toxic = model.calibrated(np.array([low, high], np.float32))
+        assert clean < 0.3 < toxic
