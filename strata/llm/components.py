@@ -19,16 +19,21 @@ def star(edges: DataFrame, large: bool) -> DataFrame:
     return linked.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least")).where("a > b").distinct()
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether every node ``a`` hangs on a single ``b`` that hangs on no other node."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (a, b) but the smallest of each component.
 
     The component is its smallest node. Large and small stars alternate until every node
-    hangs on that node; each pass is written, so no pass repeats the ones before it.
+    hangs on that node; each pass is written, so no pass repeats the ones before it. Edges that
+    continue earlier components take few passes, or none if there is nothing new.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    state = None
-    while True:
+    edges = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "components")
+    while not settled(edges):
         edges = written(star(star(edges, large=True), large=False), "components")
-        before, state = state, edges.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

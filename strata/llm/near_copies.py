@@ -156,6 +156,21 @@ def against_centres(members: DataFrame, texts: DataFrame, width: int) -> DataFra
             .mapInArrow(split, "doc_id bigint, centre bigint, inside bigint, outside array<bigint>"))
 
 
+def fitting(members: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` that may be similar to one of another component by what both have in common with their centre.
+
+    Two documents that share only shingles of the centre fit if each one's size is within the
+    other's reach. The sizes around a centre are summed up in steps of one percent, so every
+    document meets a short list instead of its neighbours.
+    """
+    members = members.withColumn("reach", F.expr(f"inside * {100 + percent} div {percent} - n_shingles")).where("reach > 0")
+    sizes = members.groupBy("centre", F.floor(F.log("n_shingles") * 100).alias("step")).agg(
+        F.min("n_shingles").alias("size"), F.max("reach").alias("reach"), F.min("component").alias("least"), F.max("component").alias("most"))
+    around = sizes.groupBy("centre").agg(F.collect_list(F.struct("size", "reach", "least", "most")).alias("around"))
+    fits = "exists(around, o -> o.size <= reach and o.reach >= n_shingles and (o.least != component or o.most != component))"
+    return written(members.join(around, "centre").where(fits).drop("around", "reach"), "close")
+
+
 def open_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of ``members`` with one centre but different components that may be similar enough.
 
@@ -179,7 +194,7 @@ def open_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -
         f"x.shingle = y.shingle and {apart} and 100 * {most} >= {percent} * (x.n_shingles + y.n_shingles - {most})")).select(ids)
 
     # Without such a shingle, nearly all that a document has must be in the centre.
-    close = split.where(100 * F.col("inside") >= percent * F.col("n_shingles")).drop("outside")
+    close = fitting(split.drop("outside"), percent)
     bands = written(sketches(texts.join(close, "doc_id", "left_semi"), width, FINE_BANDS).select("doc_id", "bands"), "fine")
     fine = bands.join(close, "doc_id").withColumn("bucket", F.explode("bands")).drop("bands")
     mixed_buckets = (fine.groupBy("centre", "bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
@@ -218,8 +233,8 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     with_centre = lambda rows: rows.select(F.greatest("doc_id", -F.col("centre.minus_id")).alias("a"),
                                            F.least("doc_id", -F.col("centre.minus_id")).alias("b")).where("a > b").distinct()
     tested = written(with_centre(buckets.groupBy("doc_id").agg(F.max("centre").alias("centre"))), "pairs")
-    edges = written(linked(tested, texts, width, percent), "links")
-    found = components(edges)
+    found = components(linked(tested, texts, width, percent))
+    joined = lambda links: components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
     def apart(pairs: DataFrame) -> DataFrame:
         """Pairs of different components that have not been compared."""
@@ -230,8 +245,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
 
     more = written(apart(with_centre(buckets)), "pairs")
     tested = tested.union(more)
-    edges = edges.union(written(linked(more, texts, width, percent), "links"))
-    found = components(edges)
+    found = joined(linked(more, texts, width, percent))
 
     component = F.coalesce("component", "doc_id").alias("component")
     placed = lambda rows: rows.join(found, F.col("doc_id") == F.col("node"), "left").select(
@@ -241,8 +255,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     members = written(placed(buckets).join(mixed_buckets, "bucket", "left_semi")
                       .select("doc_id", "centre", "component", "n_shingles").distinct(), "open")
     rest = open_pairs(members, texts, width, percent).join(tested, ["a", "b"], "left_anti")
-    edges = edges.union(written(linked(rest, texts, width, percent), "links"))
-    found = components(edges)
+    found = joined(linked(rest, texts, width, percent))
 
     first = F.coalesce("first", "doc_id")
     return (known.select("doc_id", "n_shingles").distinct().join(copies, "doc_id", "left").withColumn("first", first)
