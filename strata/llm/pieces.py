@@ -148,7 +148,7 @@ def encode(text: Column, model: PieceModel) -> Column:
         known = ENCODED.setdefault(model.key, {})
         for batch in batches:
             sizes, found = [np.zeros(1, np.int64)], []
-            for _, offsets, data in utf8_parts(batch):
+            for _, offsets, data in utf8_parts(batch, 1 << 20):
                 raw = data.tobytes()
                 texts = [marked_words(raw[a:b].decode()) for a, b in zip(offsets[:-1], offsets[1:])]
                 if len(known) > CACHED_WORDS:
