@@ -41,6 +41,12 @@ def incremental_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.table("silver", "crm_sales_details")
 
 
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months whose lines or sales a delivery changed, with the figures before and after it."""
+    return inc.restated_months(inc.sales_rows(read_table(spark, source_dir, "crm_sales_details"),
+                                              _good(spark, source_dir, SALES_DETAILS)))
+
+
 def product_versions_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered product versions added to the history, end dates recomputed."""
     store = new_store(spark, "product_merge")

@@ -32,7 +32,7 @@ _SALES = (SILVER_SALES_CTE
                    "sls_due_dt,\n", "  SELECT b, ln, sls_ord_num, sls_prd_key, sls_cust_id, "
                    "sls_order_dt, sls_ship_dt, sls_due_dt,\n"))
 
-INCREMENTAL_SALES_MERGE = f"""WITH {BOUND_CTES},
+_SALES_CANDIDATES = f"""
 sales_union AS (
   SELECT 0 AS b, CAST(NULL AS INTEGER) AS ln, sls_ord_num, sls_prd_key, sls_cust_id,
          sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
@@ -40,17 +40,42 @@ sales_union AS (
   UNION ALL
   SELECT batch_id, line_no, sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt,
          sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
-  FROM bound_sales_details WHERE reason IS NULL),{_SALES},
-w AS (SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key ORDER BY b DESC,
-             ln DESC NULLS LAST, sls_sales DESC NULLS LAST, sls_quantity DESC NULLS LAST,
-             sls_price DESC NULLS LAST, sls_cust_id DESC NULLS LAST,
-             sls_order_dt DESC NULLS LAST, sls_ship_dt DESC NULLS LAST,
-             sls_due_dt DESC NULLS LAST) AS rn
+  FROM bound_sales_details WHERE reason IS NULL),{_SALES}"""
+
+_LATEST_FIRST = """b DESC, ln DESC NULLS LAST, sls_sales DESC NULLS LAST,
+             sls_quantity DESC NULLS LAST, sls_price DESC NULLS LAST,
+             sls_order_dt DESC NULLS LAST, sls_cust_id DESC NULLS LAST,
+             sls_ship_dt DESC NULLS LAST, sls_due_dt DESC NULLS LAST"""
+
+INCREMENTAL_SALES_MERGE = f"""WITH {BOUND_CTES},{_SALES_CANDIDATES},
+w AS (SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key
+                                   ORDER BY {_LATEST_FIRST}) AS rn
       FROM silver_sales WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL)
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
        sls_sales, sls_quantity, sls_price, CAST(b AS INTEGER) AS last_batch
 FROM w WHERE rn = 1"""
 
+# Builds the merged table after every delivery and compares neighbours.
+SALES_RESTATEMENTS = f"""WITH {BOUND_CTES},{_SALES_CANDIDATES},
+states AS (SELECT DISTINCT batch_id AS state FROM landing_lines UNION SELECT 0),
+w AS (SELECT state, date_trunc('month', sls_order_dt) AS month, sls_sales,
+             row_number() OVER (PARTITION BY state, sls_ord_num, sls_prd_key
+                                ORDER BY {_LATEST_FIRST}) AS rn
+      FROM states JOIN silver_sales ON b <= state
+      WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+months AS (SELECT state, month, count(*) AS lines, coalesce(sum(sls_sales), 0) AS sales
+           FROM w WHERE rn = 1 AND month IS NOT NULL GROUP BY ALL),
+steps AS (SELECT state, lag(state) OVER (ORDER BY state) AS earlier FROM states),
+both_sides AS (
+  SELECT s.state, m.month, coalesce(x.lines, 0) AS lines_before, coalesce(y.lines, 0) AS lines_after,
+         coalesce(x.sales, 0) AS sales_before, coalesce(y.sales, 0) AS sales_after
+  FROM steps s CROSS JOIN (SELECT DISTINCT month FROM months) m
+  LEFT JOIN months x ON x.state = s.earlier AND x.month = m.month
+  LEFT JOIN months y ON y.state = s.state AND y.month = m.month WHERE s.earlier IS NOT NULL)
+SELECT CAST(state AS INTEGER) AS batch_id, CAST(month AS DATE) AS month, lines_before, lines_after,
+       CAST(sales_before AS BIGINT) AS sales_before, CAST(sales_after AS BIGINT) AS sales_after
+FROM both_sides WHERE lines_before <> lines_after OR sales_before <> sales_after"""
+
 _PRODUCTS = (SILVER_PRODUCTS_CTE
              .replace("FROM crm_prd_info)", "FROM product_union)")
              .replace("AS prd_end_dt\n", "AS prd_end_dt, CAST(sb AS INTEGER) AS source_batch\n"))

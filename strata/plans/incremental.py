@@ -119,7 +119,7 @@ def sales_order() -> list[Column]:
     """Latest batch and line (bronze rows have none), then the greatest values."""
     return [F.col(BATCH).desc(), F.col(LINE).desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in ("sls_sales", "sls_quantity", "sls_price",
-                                             "sls_cust_id", "sls_order_dt", "sls_ship_dt",
+                                             "sls_order_dt", "sls_cust_id", "sls_ship_dt",
                                              "sls_due_dt")]
 
 
@@ -134,6 +134,28 @@ def sales_rows(bronze: DataFrame | None, delivered: DataFrame | None) -> DataFra
     return _union(parts)
 
 
+def restated_months(candidates: DataFrame) -> DataFrame:
+    """Lines and sales of each month before and after every delivery that changed them.
+
+    A later delivery always replaces an earlier line of the same key. So each delivered version
+    adds to its own month and takes its predecessor out of the month where that stood, and the
+    running sums of these changes give every state without building it.
+    """
+    keys = ["sls_ord_num", "sls_prd_key"]
+    versions = first_per_key(candidates.dropna(subset=keys), [*keys, BATCH], sales_order())
+    own = F.struct(F.trunc("sls_order_dt", "month").alias("month"), F.lit(1).alias("lines"),
+                   F.coalesce("sls_sales", F.lit(0)).alias("sales"))
+    pairs = versions.select(BATCH, own.alias("now"), F.lag(own).over(Window.partitionBy(*keys).orderBy(BATCH)).alias("was"))
+    gone = F.struct(F.col("was.month").alias("month"), (-F.col("was.lines")).alias("lines"), (-F.col("was.sales")).alias("sales"))
+    changes = (pairs.select(F.col(BATCH).alias("batch_id"), F.inline(F.array("now", gone))).where("month is not null")
+               .groupBy("batch_id", "month").agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales")))
+    so_far = Window.partitionBy("month").orderBy("batch_id")
+    after = changes.select("*", *[F.sum(c).over(so_far).alias(f"{c}_after") for c in ("lines", "sales")])
+    return after.where("batch_id > 0 and (lines != 0 or sales != 0)").select(
+        "batch_id", "month", (F.col("lines_after") - F.col("lines")).alias("lines_before"), "lines_after",
+        (F.col("sales_after") - F.col("sales")).alias("sales_before"), "sales_after")
+
+
 def merge_sales(state: DataFrame | None, candidates: DataFrame) -> DataFrame:
     keyed = candidates.where(F.col("sls_ord_num").isNotNull()
                              & F.col("sls_prd_key").isNotNull())

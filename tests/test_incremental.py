@@ -13,7 +13,7 @@ from strata.sources.store import TableStore
 from strata.sources.tables import read_table
 from tests.oracle import assert_same, normalize
 
-NAMES = ["incremental_customer_upsert", "incremental_sales_merge", "product_versions_merge"]
+NAMES = ["incremental_customer_upsert", "incremental_sales_merge", "sales_restatements", "product_versions_merge"]
 
 
 @pytest.mark.parametrize("name", NAMES)
