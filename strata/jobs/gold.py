@@ -222,3 +222,8 @@ def purchase_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's chance of buying again within 180 days, learned from earlier purchases only."""
     from strata.plans import modeling
     return modeling.purchase_prediction(Model(spark, source_dir).fact_sales)
+
+
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five often sold products for every customer that the customer has not bought yet."""
+    return reports.recommend_products(Model(spark, source_dir).fact_sales)

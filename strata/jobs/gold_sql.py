@@ -370,3 +370,19 @@ HEAVY_HITTER_PRODUCTS = gold("""
 SELECT product_number, count(*) AS est_lines FROM fact_sales WHERE product_number IS NOT NULL
 GROUP BY product_number
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact_sales WHERE product_number IS NOT NULL)""")
+
+RECOMMEND_PRODUCTS = gold("""
+SELECT customer_id, CAST(position AS INTEGER) AS position, product_number, bought FROM (
+  WITH lines AS (SELECT customer_id, product_number, order_date FROM fact_sales
+                 WHERE customer_id IS NOT NULL AND product_number IS NOT NULL AND order_date IS NOT NULL),
+  known AS (SELECT * FROM lines WHERE order_date <= (SELECT max(order_date) - 180 FROM lines)),
+  later AS (SELECT DISTINCT customer_id, product_number FROM lines
+            WHERE order_date > (SELECT max(order_date) - 180 FROM lines)),
+  products AS (SELECT product_number, count(*) AS n FROM known GROUP BY product_number),
+  open AS (SELECT c.customer_id, p.product_number, p.n
+           FROM (SELECT DISTINCT customer_id FROM known) c CROSS JOIN products p
+           ANTI JOIN known k ON k.customer_id = c.customer_id AND k.product_number = p.product_number)
+  SELECT o.customer_id, o.product_number, l.product_number IS NOT NULL AS bought,
+         row_number() OVER (PARTITION BY o.customer_id ORDER BY o.n DESC, o.product_number) AS position
+  FROM open o LEFT JOIN later l ON l.customer_id = o.customer_id AND l.product_number = o.product_number)
+WHERE position <= 5""")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import NOT_AVAILABLE
 from strata.operators.ranking import rank_by, value_prefix
+from strata.sources.tables import written
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -622,3 +623,26 @@ def sample_sales_by_category(fact: DataFrame, products: DataFrame, fraction: flo
     draw = F.pmod(F.xxhash64(*shaped.columns, "__copy", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     return (copies.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "__copies")))
             .where(draw < fraction).select(*shaped.columns))
+
+
+def recommend_products(fact: DataFrame, k: int = 5, horizon: int = 180) -> DataFrame:
+    """The ``k`` most often sold products that each customer has not bought yet.
+
+    Only lines up to ``horizon`` days before the last order count; ``bought`` tells whether the
+    customer did buy the product after that. A customer with n products finds k others among
+    the first n + k, so no customer meets the whole product list.
+    """
+    lines = fact.select("customer_id", "product_number", "order_date").dropna()
+    cut = lines.agg(F.date_sub(F.max("order_date"), horizon).alias("cut"))
+    pairs = written(lines.crossJoin(F.broadcast(cut)).groupBy("customer_id", "product_number").agg(
+        F.count_if(F.col("order_date") <= F.col("cut")).alias("known")), "purchases")
+    known = pairs.where("known > 0")
+    sold = known.groupBy("product_number").agg(F.struct((-F.sum("known")).alias("minus_lines"), "product_number").alias("place"))
+    ranked = rank_by(sold, "place").select("product_number", "rank")
+    own = known.join(ranked, "product_number").groupBy("customer_id").agg(F.collect_list("rank").alias("own"))
+    others = F.slice(F.array_except(F.sequence(F.lit(1), F.size("own") + k), "own"), 1, k)
+    later = pairs.where("known = 0").select("customer_id", "product_number", F.lit(True).alias("bought"))
+    return (own.select("customer_id", F.posexplode(others).alias("before", "rank")).join(ranked, "rank")
+            .join(later, ["customer_id", "product_number"], "left")
+            .select("customer_id", (F.col("before") + 1).alias("position"), "product_number",
+                    F.coalesce("bought", F.lit(False)).alias("bought")))

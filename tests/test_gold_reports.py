@@ -17,7 +17,7 @@ NAMES = ["dim_customers", "dim_products", "fact_sales", "customer_behavior",
          "late_shipments", "product_cost_history", "sales_at_version_cost",
          "pareto_customers", "sales_pivot_year_category", "daily_sales_calendar",
          "unusual_sales_amounts", "lapsed_customers", "heavy_hitter_products",
-         "customer_monthly_snapshot"]
+         "customer_monthly_snapshot", "recommend_products"]
 
 
 @pytest.mark.parametrize("name", NAMES)
