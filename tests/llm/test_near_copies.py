@@ -5,7 +5,7 @@ import re
 import pytest
 
 from strata.llm.components import components
-from strata.llm.near_copies import near_copies
+from strata.llm.near_copies import fitting, near_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -74,3 +74,17 @@ def test_crowd_of_edits_of_one_text(spark):
         texts[key] = " ".join(words[draw.choice([0, 0, 5]):])
     found = near_copies(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), width=4)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == plain(texts, 4, 80)
+
+
+def test_every_document_with_a_fitting_partner_stays(spark):
+    """Fits are those of all pairs around a centre; the sums over sizes may keep more, but not all."""
+    draw = random.Random(8)
+    rows = []
+    for key in range(400):
+        size = draw.randint(1, 60)
+        rows.append((key, key % 3, key % draw.choice([7, 50]), size, draw.randint(size * 3 // 4, size)))
+    members = spark.createDataFrame(rows, "doc_id bigint, centre bigint, component bigint, n_shingles bigint, inside bigint")
+    kept = {r.doc_id for r in fitting(members, 80).collect()}
+    fit = {a[0] for a in rows for b in rows if a[1] == b[1] and a[2] != b[2]
+           and 100 * min(a[4], b[4]) >= 80 * (a[3] + b[3] - min(a[4], b[4]))}
+    assert fit <= kept and len(kept) < len(rows)
