@@ -5,6 +5,10 @@ computed again: customers it names in any extract, the sales lines it brings, an
 whose customer or product was unknown until now. A customer's row is compared with its current one,
 and every change becomes a new version in the customer history.
 
+The fact is kept as its lines and a list of orphans, the few lines whose customer or product is
+unknown. A customer that arrives late takes lines off that list, wherever they lie in the fact, and
+the lines themselves need no rewriting.
+
 Applying a delivery again changes nothing: merges keep the same winners, and appended rows carry
 their batch and are added once. A batch is recorded last, so a stopped run resumes with the first
 batch that is not finished.
@@ -20,7 +24,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.rows import first_per_key
 from strata.plans import gold, silver
 from strata.plans import incremental as inc
 from strata.sources import landing as lines_mod
@@ -30,6 +33,7 @@ from strata.sources.store import TableStore
 STATES = "gold_states"
 STATE_SCHEMA = "batch_id int, customers bigint, products bigint, sales_lines bigint, total_sales bigint, orphan_lines bigint"
 SALES_KEY = ["order_number", "product_number"]
+FOUND = ["customer_found", "product_found"]
 
 
 def side_by_side(*steps: Callable[[], None]) -> None:
@@ -46,7 +50,7 @@ class GoldDeliveries:
     """
 
     def __init__(self, store: TableStore, landing: DataFrame, bronze: dict[str, DataFrame],
-                 as_of: dt.date = silver.DEFAULT_AS_OF, block_size: int = 1_000_000):
+                 as_of: dt.date = silver.DEFAULT_AS_OF, block_size: int = 250_000):
         self.store, self.landing, self.bronze = store, landing, bronze
         self.as_of, self.block_size = as_of, block_size
 
@@ -62,7 +66,10 @@ class GoldDeliveries:
         return self.store.table("gold", "dim_products")
 
     def fact_sales(self) -> DataFrame:
-        return self.store.blocks("gold", "fact_sales").drop("last_batch", "key_block")
+        """All lines with their flags: both are true for a line that is no orphan."""
+        orphans = self.store.table("gold", "orphan_sales").select(*SALES_KEY, *FOUND)
+        lines = self.store.blocks("gold", "fact_sales").drop("last_batch", "key_block").join(orphans, SALES_KEY, "left")
+        return lines.withColumns({c: F.coalesce(c, F.lit(True)) for c in FOUND})
 
     def customer_history(self) -> DataFrame:
         """One row per version of a customer, with the days on which it was valid."""
@@ -125,22 +132,22 @@ class GoldDeliveries:
         inc.merge_into(self.store, "silver", "crm_sales_details", sales, ["sls_ord_num", "sls_prd_key"], inc.sales_order(),
                        inc.order_block(F.col("sls_ord_num"), self.block_size))
 
-    def update_fact(self, sales: DataFrame) -> None:
-        """Merge the delivered lines into the fact, with earlier lines whose customer or product is now known.
+    def update_fact(self, batch_id: int, sales: DataFrame) -> None:
+        """Bring the fact's lines up to date with the merged silver lines, then renew the list of orphans.
 
         Customers and products never leave their dimensions, so a line once matched stays matched.
         """
-        winners = first_per_key(sales, ["sls_ord_num", "sls_prd_key"], inc.sales_order())
-        lines = gold.fact_sales(winners, self.dim_customers(), self.dim_products(), carry=[F.col(inc.BATCH).alias("last_batch")])
-        if self.store.has_blocks("gold", "fact_sales"):
-            orphans = self.store.blocks("gold", "fact_sales").where("not customer_found or not product_found").drop("key_block")
-            found = gold.match_dimensions(orphans.withColumnsRenamed({"customer_found": "had_customer", "product_found": "had_product"}),
-                                          self.dim_customers(), self.dim_products())
-            resolved = found.where("customer_found != had_customer or product_found != had_product")
-            lines = lines.unionByName(resolved.select(lines.columns))
-        newest = [F.col("last_batch").desc(), F.col("customer_found").desc(), F.col("product_found").desc()]
-        inc.merge_into(self.store, "gold", "fact_sales", self.store.stage(lines), SALES_KEY, newest,
-                       inc.order_block(F.col("order_number"), self.block_size))
+        touched = sales.select(inc.order_block(F.col("sls_ord_num"), self.block_size).alias("key_block")).distinct() if batch_id else None
+        merged = self.store.blocks("silver", "crm_sales_details", touched)
+        lines = gold.sales_lines(merged, carry=[F.col(inc.BATCH).alias("last_batch"), F.col("key_block")])
+        self.store.replace_blocks(lines.repartition("key_block"), "gold", "fact_sales", "key_block")
+
+        open_lines = self.store.blocks("gold", "fact_sales", touched).where(F.col("last_batch") == batch_id).select(*SALES_KEY, "customer_id")
+        if self.store.exists("gold", "orphan_sales"):
+            earlier = self.store.table("gold", "orphan_sales").drop(*FOUND).join(open_lines, SALES_KEY, "left_anti")
+            open_lines = open_lines.unionByName(earlier)
+        matched = gold.match_dimensions(open_lines, self.dim_customers(), self.dim_products())
+        self.store.replace(matched.where("not customer_found or not product_found"), "gold", "orphan_sales")
 
     def delivered(self, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
         """The batch's good rows by table, and its customer and sales rows with their source."""
@@ -164,13 +171,13 @@ class GoldDeliveries:
             lambda: self.update_customers(batch_id, customers, rows["erp_cust_az12"], rows["erp_loc_a101"]),
             lambda: self.update_products(batch_id, rows["crm_prd_info"], rows["erp_px_cat_g1v2"]),
             lambda: self.merge_sales(sales))
-        self.update_fact(sales)
+        self.update_fact(batch_id, sales)
         self.append_once(self.state(batch_id), "audit", STATES, "batch_id", batch_id)
 
     def state(self, batch_id: int) -> DataFrame:
-        fact = self.fact_sales().agg(
-            F.count(F.lit(1)), F.coalesce(F.sum("sales_amount"), F.lit(0)), F.count_if(~F.col("customer_found") | ~F.col("product_found"))).first()
-        return self.store.spark.createDataFrame([(batch_id, self.dim_customers().count(), self.dim_products().count(), *fact)], STATE_SCHEMA)
+        lines = self.store.blocks("gold", "fact_sales").agg(F.count(F.lit(1)), F.coalesce(F.sum("sales_amount"), F.lit(0))).first()
+        counts = [df.count() for df in (self.dim_customers(), self.dim_products(), self.store.table("gold", "orphan_sales"))]
+        return self.store.spark.createDataFrame([(batch_id, *counts[:2], *lines, counts[2])], STATE_SCHEMA)
 
     def batches(self) -> list[int]:
         return [0] + sorted(r["batch_id"] for r in self.landing.select("batch_id").distinct().collect())

@@ -43,14 +43,13 @@ def merge_into(store: TableStore, layer: str, name: str, batch: DataFrame, keys:
     A block is a function of the key, so a key always lives in the same one, and is never
     NULL. Only the blocks that the batch touches are read, merged and written again. They
     change all at once: a stop half-way leaves the old table, and reapplying a batch changes
-    nothing. Choose the block size so that a block holds from a few hundred thousand to a
-    few million rows.
+    nothing. Rows move once, to the task that merges and writes their block. Choose the block
+    size so that a block holds at most a few million rows.
     """
-    batch = batch.withColumn(block_col, block)
+    rows = batch.withColumn(block_col, block)
     if store.has_blocks(layer, name):
-        merged = merge_winners(store.blocks(layer, name, batch.select(block_col).distinct()), batch, keys, order)
-    else:
-        merged = first_per_key(batch, keys, order)
+        rows = store.blocks(layer, name, rows.select(block_col).distinct()).unionByName(rows)
+    merged = first_per_key(rows.repartition(block_col), [block_col, *keys], order)
     store.replace_blocks(merged, layer, name, block_col)
 
 

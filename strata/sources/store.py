@@ -162,13 +162,13 @@ class TableStore:
     def replace_blocks(self, df: DataFrame, layer: str, name: str, block_col: str) -> None:
         """Replace the blocks present in ``df``; all others stay as they are.
 
+        Partition ``df`` by ``block_col`` first, or every task writes a file for each block it meets.
         The new blocks are written beside the old ones. Replacing the small table of
         locations then switches all of them at once, so a stop at any point leaves the
         table either old or new.
         """
         location = self._new_location(layer, name)
-        (df.withColumn("block", F.col(block_col).cast("bigint")).repartition("block")
-         .write.partitionBy("block").parquet(location))
+        df.withColumn("block", F.col(block_col).cast("bigint")).write.partitionBy("block").parquet(location)
         fresh = self.spark.read.schema("block bigint").parquet(location).distinct()
         places = fresh.select("block", F.lit(location).alias("location"), F.lit(df.schema.json()).alias("schema"))
         if self.has_blocks(layer, name):

@@ -14,6 +14,8 @@ from strata.sources import landing as lines_mod
 from strata.sources.specs import BRONZE_SPECS
 from strata.sources.tables import read_bronze, read_table
 
+FACT_FILES = {}  # files of the fact's lines after each delivery
+
 
 def rows(df, columns=None) -> Counter:
     return Counter(map(tuple, df.select(*(columns or df.columns)).collect()))
@@ -53,6 +55,7 @@ def deliveries(spark, odd_dir):
     for batch_id in done.batches():
         done.apply(batch_id)
         states[batch_id] = done.state(batch_id).first()
+        FACT_FILES[batch_id] = set(done.store.blocks("gold", "fact_sales").inputFiles())
     return done, states, customer, product
 
 
@@ -98,3 +101,9 @@ def test_applying_a_delivery_again_changes_nothing(deliveries):
     done.apply(3)
     assert [rows(t) for t in (done.dim_customers(), done.dim_products(), done.fact_sales(), done.customer_history())] == before
     assert done.store.table("audit", "gold_states").count() == len(states)
+
+
+def test_a_late_customer_rewrites_no_sales_lines(deliveries):
+    _, states, _, _ = deliveries
+    assert states[3].orphan_lines < states[2].orphan_lines
+    assert FACT_FILES[3] == FACT_FILES[2] != FACT_FILES[1]
