@@ -615,11 +615,12 @@ def sample_sales_by_category(fact: DataFrame, products: DataFrame, fraction: flo
     """Bernoulli sample: every line is kept independently with probability
     ``fraction``, which samples each category at that rate. The draw is a hash of the
     line, its copy number and the seed, so the same lines give the same sample however
-    Spark arranges them."""
+    Spark arranges them. Copies are counted after spreading the lines by all their columns;
+    otherwise all lines of an often sold product would be grouped in one task."""
     shaped = _with_category(fact, products).select(
         "order_number", "product_number", "customer_id", "order_date", "sales_amount",
         "quantity", "price", "category")
-    copies = shaped.groupBy(*shaped.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = shaped.repartition(*shaped.columns).groupBy(*shaped.columns).agg(F.count(F.lit(1)).alias("__copies"))
     draw = F.pmod(F.xxhash64(*shaped.columns, "__copy", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     return (copies.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "__copies")))
             .where(draw < fraction).select(*shaped.columns))
