@@ -22,20 +22,25 @@ def _exploded(summary: DataFrame, columns: list[dict[str, Column]]) -> DataFrame
     return summary.select(F.explode(rows).alias("row")).select("row.*")
 
 
+def describe_column(df: DataFrame, layer: str, table: str, position: int) -> DataFrame:
+    """One row about the column at ``position``: type, rows, NULLs, exact distinct values and range."""
+    field = df.schema.fields[position - 1]
+    values = df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    return values.agg(
+        F.coalesce(F.sum("n"), none).alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), none).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.min("value").cast("string").alias("min_value"), F.max("value").cast("string").alias("max_value"),
+    ).select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.lit(position).alias("position"), F.lit(field.name).alias("column_name"),
+             F.lit(field.dataType.simpleString().upper()).alias("data_type"), "rows", "nulls", "distinct_values", "min_value", "max_value")
+
+
 def describe_columns(df: DataFrame, layer: str, table: str) -> DataFrame:
-    """One row per column: position, type, rows, NULLs, exact distinct values and range.
+    """One row per column.
 
-    All columns are counted in one aggregation. Spark lists the distinct values of every column side by
-    side, combines them in each task, and shuffles them once.
+    Each column is read and grouped by itself. Counting the distinct values of all columns in one aggregation
+    would copy every row once for each column.
     """
-    fields = df.schema.fields
-    stats = [s for i, f in enumerate(fields) for s in (
-        F.count(F.col(f"`{f.name}`")).alias(f"filled{i}"), F.countDistinct(F.col(f"`{f.name}`")).alias(f"distinct{i}"),
-        F.min(F.col(f"`{f.name}`")).cast("string").alias(f"min{i}"), F.max(F.col(f"`{f.name}`")).cast("string").alias(f"max{i}"))]
-    return _exploded(df.agg(F.count(F.lit(1)).alias("rows"), *stats), [{
-        "layer": F.lit(layer), "table_name": F.lit(table), "position": F.lit(i + 1), "column_name": F.lit(f.name),
-        "data_type": F.lit(f.dataType.simpleString().upper()), "rows": F.col("rows"), "nulls": F.col("rows") - F.col(f"filled{i}"),
-        "distinct_values": F.col(f"distinct{i}"), "min_value": F.col(f"min{i}"), "max_value": F.col(f"max{i}")} for i, f in enumerate(fields)])
+    return reduce(DataFrame.unionByName, [describe_column(df, layer, table, i + 1) for i in range(len(df.columns))])
 
 
 def data_catalog(tables: Iterable[tuple[str, str, DataFrame]]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Steps whose tasks would hold more rows the larger a table gets: told by the order of steps in the plan."""
 
-from strata.plans import reports
+from strata.plans import catalog, reports
 
 FACT = "order_number string, product_number string, customer_id bigint, order_date date, sales_amount bigint, quantity bigint, price bigint"
 
@@ -19,3 +19,11 @@ def test_sampled_lines_are_spread_by_all_columns(spark):
     products = spark.createDataFrame([("P", "Bikes")], "product_number string, category string")
     sample = reports.sample_sales_by_category(spark.createDataFrame([], FACT), products)
     assert moved_first(sample, "HashAggregate", "order_number")
+
+
+def test_catalogue_copies_no_rows(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), (None, 3)], "name string, n bigint")
+    described = catalog.describe_columns(df, "gold", "made_up")
+    assert "Expand" not in plan(described)
+    assert [tuple(r)[5:] for r in described.orderBy("position").collect()] == [(3, 1, 1, "a", "a"), (3, 1, 2, "1", "3")]
+    assert [tuple(r)[5:] for r in catalog.describe_columns(df.limit(0), "gold", "made_up").collect()] == [(0, 0, 0, None, None)] * 2
