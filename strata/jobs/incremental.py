@@ -61,7 +61,7 @@ def batch_restart_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply every delivery batch in order, recording each finished batch."""
     store = new_store(spark, "batches")
     bronze = {s.table: read_table(spark, source_dir, s.table) for s in BRONZE_SPECS}
-    processor = DeliveryProcessor(store, read_table(spark, source_dir, "landing_lines"), bronze)
+    processor = DeliveryProcessor(store, read_table(spark, source_dir, "landing_lines"), bronze, block_size=250_000)
     return processor.run()
 
 
