@@ -350,14 +350,17 @@ def customer_monthly_snapshot(fact: DataFrame) -> DataFrame:
 def unusual_sales_amounts(fact: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """Lines whose price is more than ``tolerance`` x the product's typical price away.
 
-    typical is the lower median of the product's positive prices; ``percentile_disc``
-    aggregates value counts, so a product with millions of lines but few distinct prices
-    stays cheap and merges partially before the shuffle.
+    typical is the lower median of the product's positive prices. Lines are counted per product and
+    price first, so only a product's distinct prices are sorted, however many lines it has. The
+    join then holds the typical prices in memory and not the lines.
     """
     positive = fact.where(F.col("price") > 0)
-    typical = positive.groupBy(F.col("product_number").alias("__pn")).agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").cast("bigint")
-        .alias("typical"))
+    prices = positive.groupBy(F.col("product_number").alias("__pn"), "price").agg(F.count(F.lit(1)).alias("lines"))
+    product = Window.partitionBy("__pn")
+    typical = (prices.select("__pn", "price", F.sum("lines").over(product.orderBy("price")).alias("so_far"),
+                             F.sum("lines").over(product).alias("all"))
+               .where(2 * F.col("so_far") >= F.col("all")).groupBy("__pn").agg(F.min("price").alias("typical"))
+               .hint("shuffle_hash"))
     joined = positive.join(typical, positive["product_number"].eqNullSafe(
         typical["__pn"])).select("order_number", "product_number", "price", "typical")
     return (joined.where(F.abs(F.col("price") - F.col("typical"))

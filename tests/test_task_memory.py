@@ -21,6 +21,13 @@ def test_sampled_lines_are_spread_by_all_columns(spark):
     assert moved_first(sample, "HashAggregate", "order_number")
 
 
+def test_typical_price_is_the_lower_median(spark):
+    lines = [("O", "P", 1, None, 1, 1, price) for price in (10, 10, 30, 40)] + [("O", None, 1, None, 1, 1, price) for price in (5, 5, 9)]
+    unusual = reports.unusual_sales_amounts(spark.createDataFrame(lines, FACT))
+    assert sorted((r.price, r.typical) for r in unusual.collect()) == [(9, 5), (30, 10), (40, 10)]
+    assert "ShuffledHashJoin" in plan(unusual) and "SortMergeJoin" not in plan(unusual)
+
+
 def test_catalogue_copies_no_rows(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), (None, 3)], "name string, n bigint")
     described = catalog.describe_columns(df, "gold", "made_up")
