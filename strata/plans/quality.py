@@ -269,8 +269,12 @@ def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
 
 
 def order_header_conflicts(sales: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on customer or order date (NULL is a value)."""
-    per_order = sales.where(F.col("sls_ord_num").isNotNull()).groupBy("sls_ord_num").agg(
+    """Orders whose lines disagree on customer or order date (NULL is a value).
+
+    An order has few lines, so they are brought together before any is grouped.
+    """
+    lines = sales.where(F.col("sls_ord_num").isNotNull()).select("sls_ord_num", "sls_cust_id", "sls_order_dt")
+    per_order = lines.repartition("sls_ord_num").groupBy("sls_ord_num").agg(
         F.count(F.lit(1)).alias("lines"),
         q.count_distinct_with_null("sls_cust_id").alias("customers"),
         q.count_distinct_with_null("sls_order_dt").alias("order_dates"))

@@ -1,6 +1,8 @@
 """Steps whose tasks would hold more rows the larger a table gets: told by the order of steps in the plan."""
 
-from strata.plans import catalog, reports
+from strata.plans import catalog, quality, reports
+from strata.plans.silver import silver_sales
+from strata.sources.specs import SALES_DETAILS
 
 FACT = "order_number string, product_number string, customer_id bigint, order_date date, sales_amount bigint, quantity bigint, price bigint"
 
@@ -15,6 +17,11 @@ def moved_first(df, step: str, key: str) -> bool:
     return text.rindex(step) < text.rindex(f"hashpartitioning({key}")
 
 
+def test_order_lines_meet_before_they_are_grouped(spark):
+    sales = silver_sales(spark.createDataFrame([], SALES_DETAILS.schema))
+    assert moved_first(quality.order_header_conflicts(sales), "HashAggregate", "sls_ord_num")
+
+
 def test_sampled_lines_are_spread_by_all_columns(spark):
     products = spark.createDataFrame([("P", "Bikes")], "product_number string, category string")
     sample = reports.sample_sales_by_category(spark.createDataFrame([], FACT), products)
