@@ -1,6 +1,6 @@
 """Steps whose tasks would hold more rows the larger a table gets: told by the order of steps in the plan."""
 
-from strata.plans import catalog, quality, reports
+from strata.plans import catalog, modeling, quality, reports
 from strata.plans.silver import silver_sales
 from strata.sources.specs import SALES_DETAILS
 
@@ -41,3 +41,9 @@ def test_catalogue_copies_no_rows(spark):
     assert "Expand" not in plan(described)
     assert [tuple(r)[5:] for r in described.orderBy("position").collect()] == [(3, 1, 1, "a", "a"), (3, 1, 2, "1", "3")]
     assert [tuple(r)[5:] for r in catalog.describe_columns(df.limit(0), "gold", "made_up").collect()] == [(0, 0, 0, None, None)] * 2
+
+
+def test_segments_read_written_features(spark):
+    fact = spark.sql("select concat('O', id) order_number, id % 20 customer_id, date_add(date'2024-01-01', int(id)) order_date, id * id sales_amount from range(200)")
+    files = modeling.customer_segments(fact, k=2).inputFiles()
+    assert files and all("/features-" in f for f in files)
