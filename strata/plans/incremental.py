@@ -158,7 +158,9 @@ def restated_months(candidates: DataFrame) -> DataFrame:
 def merge_sales(state: DataFrame | None, candidates: DataFrame) -> DataFrame:
     keyed = candidates.where(F.col("sls_ord_num").isNotNull()
                              & F.col("sls_prd_key").isNotNull())
-    return merge_winners(state, keyed, ["sls_ord_num", "sls_prd_key"], sales_order())
+    keys = ["sls_ord_num", "sls_prd_key"]
+    # few lines share a key: sorting them before they meet would only take memory
+    return merge_winners(state, keyed.repartition(*keys), keys, sales_order())
 
 
 def publish_sales(state: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Steps whose tasks would hold more rows the larger a table gets: told by the order of steps in the plan."""
 
 from strata.plans import catalog, modeling, quality, reports
+from strata.plans import incremental as inc
 from strata.plans.silver import silver_sales
 from strata.sources.specs import SALES_DETAILS
 
@@ -22,6 +23,11 @@ def test_order_lines_meet_before_they_are_grouped(spark):
     assert moved_first(quality.order_header_conflicts(sales), "HashAggregate", "sls_ord_num")
 
 
+def test_merged_lines_meet_before_they_are_ranked(spark):
+    raw = spark.createDataFrame([], SALES_DETAILS.schema)
+    assert moved_first(inc.merge_sales(None, inc.sales_rows(raw, None)), "WindowGroupLimit", "sls_ord_num")
+
+
 def test_sampled_lines_are_spread_by_all_columns(spark):
     products = spark.createDataFrame([("P", "Bikes")], "product_number string, category string")
     sample = reports.sample_sales_by_category(spark.createDataFrame([], FACT), products)
