@@ -262,9 +262,13 @@ def customers_without_orders(customers: DataFrame, sales: DataFrame) -> DataFram
 
 
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
-    """Exactly repeated raw sales lines with their number of copies."""
+    """Exactly repeated raw sales lines with their number of copies.
+
+    Lines are spread before they are grouped: hardly any repeat, so grouping them as they are read
+    would only hold a whole part of the table in memory.
+    """
     cols = raw_sales.columns
-    return raw_sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")) \
+    return raw_sales.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")) \
         .where(F.col("copies") > 1)
 
 

@@ -18,6 +18,11 @@ def moved_first(df, step: str, key: str) -> bool:
     return text.rindex(step) < text.rindex(f"hashpartitioning({key}")
 
 
+def test_repeated_lines_meet_before_they_are_grouped(spark):
+    raw = spark.createDataFrame([], SALES_DETAILS.schema)
+    assert moved_first(quality.duplicate_sales_lines(raw), "HashAggregate", "sls_ord_num")
+
+
 def test_order_lines_meet_before_they_are_grouped(spark):
     sales = silver_sales(spark.createDataFrame([], SALES_DETAILS.schema))
     assert moved_first(quality.order_header_conflicts(sales), "HashAggregate", "sls_ord_num")
