@@ -5,6 +5,11 @@ computed again: customers it names in any extract, the sales lines it brings, an
 whose customer or product was unknown until now. A customer's row is compared with its current one,
 and every change becomes a new version in the customer history.
 
+The customer tables only grow: a delivery adds its records and the versions that they cause. The
+latest record of a customer is the merged one, and the latest version is the dimension's row. The keys
+of a delivery are written first, so that Spark sees how few they are and sends them to the large
+tables, whose rows then neither move nor are written again.
+
 The fact is kept as its lines and a list of orphans, the few lines whose customer or product is
 unknown. A customer that arrives late takes lines off that list, wherever they lie in the fact, and
 the lines themselves need no rewriting.
@@ -17,23 +22,25 @@ batch that is not finished.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.rows import first_per_key
 from strata.plans import gold, silver
 from strata.plans import incremental as inc
 from strata.sources import landing as lines_mod
-from strata.sources.specs import BRONZE_SPECS
+from strata.sources.specs import BRONZE_SPECS, CUST_AZ12, CUST_INFO, LOC_A101, TableSpec
 from strata.sources.store import TableStore
 
 STATES = "gold_states"
 STATE_SCHEMA = "batch_id int, customers bigint, products bigint, sales_lines bigint, total_sales bigint, orphan_lines bigint"
 SALES_KEY = ["order_number", "product_number"]
 FOUND = ["customer_found", "product_found"]
+CUSTOMER_SPECS = (CUST_INFO, CUST_AZ12, LOC_A101)
 
 
 def side_by_side(*steps: Callable[[], None]) -> None:
@@ -43,10 +50,15 @@ def side_by_side(*steps: Callable[[], None]) -> None:
             done.result()
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The dimension rows that hold after the last delivery."""
+    return first_per_key(versions, ["customer_id"], [F.col("from_batch").desc()]).drop("from_batch")
+
+
 class GoldDeliveries:
     """Applies the deliveries in ``landing`` on top of the ``bronze`` tables, which are batch 0.
 
-    ``block_size`` is the number of customer ids or order numbers in a block of the merged tables.
+    ``block_size`` is the number of order numbers in a block of the merged sales lines.
     """
 
     def __init__(self, store: TableStore, landing: DataFrame, bronze: dict[str, DataFrame],
@@ -57,10 +69,13 @@ class GoldDeliveries:
     # ------------------------------------------------------------ reading
 
     def silver(self, name: str) -> DataFrame:
-        return self.store.blocks("silver", name) if self.store.has_blocks("silver", name) else self.store.table("silver", name)
+        return self.store.table("silver", name)
+
+    def customer_versions(self) -> DataFrame:
+        return self.store.table("gold", "customer_versions")
 
     def dim_customers(self) -> DataFrame:
-        return self.store.blocks("gold", "dim_customers").drop("from_batch", "key_block")
+        return latest_versions(self.customer_versions())
 
     def dim_products(self) -> DataFrame:
         return self.store.table("gold", "dim_products")
@@ -75,7 +90,7 @@ class GoldDeliveries:
         """One row per version of a customer, with the days on which it was valid."""
         starts = self.landing.groupBy(F.col("batch_id").alias("from_batch")).agg(F.to_date(F.min("received_at")).alias("valid_from"))
         later = Window.partitionBy("customer_id").orderBy("from_batch")
-        versions = self.store.table("gold", "customer_versions").join(F.broadcast(starts), "from_batch", "left")
+        versions = self.customer_versions().join(F.broadcast(starts), "from_batch", "left")
         columns = [c for c in versions.columns if c not in ("from_batch", "valid_from")]
         return versions.select(
             *columns, "from_batch", "valid_from", F.date_sub(F.lead("valid_from").over(later), 1).alias("valid_to"),
@@ -89,33 +104,36 @@ class GoldDeliveries:
             self.store.append(df, layer, name)
 
     def update_customers(self, batch_id: int, customers: DataFrame, erp: DataFrame, locations: DataFrame) -> None:
-        """Merge customers, append ERP rows, and renew the dimension rows that these can change."""
-        customers = customers.where(F.col("cst_id").isNotNull())
+        """Append customer records and ERP rows, and a version of each dimension row that these change."""
         by = F.lit(batch_id).alias(inc.BATCH)
-        erp = silver.silver_erp_customers(erp, self.as_of).select("*", by)
-        locations = silver.silver_locations(locations).select("*", by)
-        side_by_side(
-            lambda: inc.merge_into(self.store, "silver", "crm_cust_info", customers, ["cst_id"], inc.customer_order(),
-                                   inc.id_block(F.col("cst_id"), self.block_size)),
-            lambda: self.append_once(erp, "silver", "erp_cust_az12", inc.BATCH, batch_id),
-            lambda: self.append_once(locations, "silver", "erp_loc_a101", inc.BATCH, batch_id))
-
-        known, all_erp, all_locations = map(self.silver, ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
-        if batch_id:
-            keys = erp.select("cid").union(locations.select("cid")).distinct()
-            known = (known.join(customers.select("cst_id").distinct(), "cst_id", "left_semi")
-                     .union(known.join(keys, F.col("cst_key") == F.col("cid"), "left_semi")).dropDuplicates(["cst_id"]))
-            named = known.select(F.col("cst_key").alias("cid")).distinct()
-            all_erp, all_locations = all_erp.join(named, "cid", "left_semi"), all_locations.join(named, "cid", "left_semi")
-        rows = gold.dim_customers(silver.silver_customers(known), all_erp, all_locations)
-        if batch_id:
-            current = self.dim_customers()
-            same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in current.columns])
-            rows = rows.alias("new").join(current.alias("old"), same, "left_anti")
-        changed = self.store.stage(rows.withColumn("from_batch", F.lit(batch_id)))
-        self.append_once(changed, "gold", "customer_versions", "from_batch", batch_id)
-        inc.merge_into(self.store, "gold", "dim_customers", changed, ["customer_id"], [F.col("from_batch").desc()],
-                       inc.id_block(F.col("customer_id"), self.block_size))
+        delivered = {"crm_cust_info": customers.where(F.col("cst_id").isNotNull()),
+                     "erp_cust_az12": silver.silver_erp_customers(erp, self.as_of).select("*", by),
+                     "erp_loc_a101": silver.silver_locations(locations).select("*", by)}
+        side_by_side(*[lambda name=name, rows=rows: self.append_once(rows, "silver", name, inc.BATCH, batch_id)
+                       for name, rows in delivered.items()])
+        rows = self.changed_customers(batch_id) if batch_id else self.first_customers()
+        self.append_once(rows.withColumn("from_batch", F.lit(batch_id)), "gold", "customer_versions", "from_batch", batch_id)
+
+    def first_customers(self) -> DataFrame:
+        """The customer dimension of the given tables."""
+        records = self.silver("crm_cust_info").repartition("cst_id")
+        merged = first_per_key(records, ["cst_id"], inc.customer_order())
+        return gold.dim_customers(silver.silver_customers(merged), self.silver("erp_cust_az12"), self.silver("erp_loc_a101"))
+
+    def changed_customers(self, batch_id: int) -> DataFrame:
+        """Dimension rows that differ from their current version, among the customers a delivery names in any extract."""
+        records, erp, locations = map(self.silver, ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
+        new = F.col(inc.BATCH) == batch_id
+        keys = self.store.stage(erp.where(new).select("cid").union(locations.where(new).select("cid")).distinct())
+        by_key = records.join(keys, F.col("cst_key") == F.col("cid"), "left_semi")
+        ids = self.store.stage(records.where(new).select("cst_id").union(by_key.select("cst_id")).distinct())
+        merged = self.store.stage(first_per_key(records.join(ids, "cst_id", "left_semi"), ["cst_id"], inc.customer_order()))
+        named = merged.select(F.col("cst_key").alias("cid"))
+        rows = gold.dim_customers(silver.silver_customers(merged), erp.join(named, "cid", "left_semi"),
+                                  locations.join(named, "cid", "left_semi"))
+        current = latest_versions(self.customer_versions().join(ids, F.col("customer_id") == F.col("cst_id"), "left_semi"))
+        same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in current.columns])
+        return rows.alias("new").join(current.alias("old"), same, "left_anti")
 
     def update_products(self, batch_id: int, products: DataFrame, categories: DataFrame) -> None:
         """Add product versions and categories. The product dimension is small beside the sales and is written anew."""
@@ -146,26 +164,33 @@ class GoldDeliveries:
         if self.store.exists("gold", "orphan_sales"):
             earlier = self.store.table("gold", "orphan_sales").drop(*FOUND).join(open_lines, SALES_KEY, "left_anti")
             open_lines = open_lines.unionByName(earlier)
-        matched = gold.match_dimensions(open_lines, self.dim_customers(), self.dim_products())
+        matched = gold.match_dimensions(open_lines, self.customer_versions(), self.dim_products())
         self.store.replace(matched.where("not customer_found or not product_found"), "gold", "orphan_sales")
 
-    def delivered(self, batch_id: int) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
-        """The batch's good rows by table, and its customer and sales rows with their source."""
+    def delivered(self, batch_id: int, specs: Sequence[TableSpec] = BRONZE_SPECS) -> dict[str, DataFrame]:
+        """The batch's good rows by table."""
         if not batch_id:
-            rows = self.bronze
-            return rows, inc.customer_rows(rows["crm_cust_info"], None), inc.sales_rows(rows["crm_sales_details"], None)
-        lines = self.store.stage(lines_mod.data_lines(self.landing.where(F.col("batch_id") == batch_id)))
-        rows = {s.table: lines_mod.bind_extract(lines, s).where(F.col("reason").isNull()) for s in BRONZE_SPECS}
-        return rows, inc.customer_rows(None, rows["crm_cust_info"]), inc.sales_rows(None, rows["crm_sales_details"])
+            return self.bronze
+        lines = lines_mod.data_lines(self.landing.where(F.col("batch_id") == batch_id))
+        lines = self.store.stage(lines.where(F.col("extract").isin([s.extract for s in specs])))
+        return {s.table: lines_mod.bind_extract(lines, s).where(F.col("reason").isNull()) for s in specs}
+
+    @staticmethod
+    def with_source(batch_id: int, to_rows: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        """Customer or sales rows with the batch and line that they come from."""
+        return to_rows(None, rows) if batch_id else to_rows(rows, None)
 
     def apply_customers(self, batch_id: int) -> None:
         """Bring only the customer tables up to date."""
-        rows, customers, _ = self.delivered(batch_id)
+        rows = self.delivered(batch_id, CUSTOMER_SPECS)
+        customers = self.with_source(batch_id, inc.customer_rows, rows["crm_cust_info"])
         self.update_customers(batch_id, customers, rows["erp_cust_az12"], rows["erp_loc_a101"])
 
     def apply(self, batch_id: int) -> None:
         """Bring all silver and gold tables up to date and record the state that they reach."""
-        rows, customers, sales = self.delivered(batch_id)
+        rows = self.delivered(batch_id)
+        customers = self.with_source(batch_id, inc.customer_rows, rows["crm_cust_info"])
+        sales = self.with_source(batch_id, inc.sales_rows, rows["crm_sales_details"])
         sales = sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
         side_by_side(
             lambda: self.update_customers(batch_id, customers, rows["erp_cust_az12"], rows["erp_loc_a101"]),

@@ -15,6 +15,7 @@ from strata.sources.specs import BRONZE_SPECS
 from strata.sources.tables import read_bronze, read_table
 
 FACT_FILES = {}  # files of the fact's lines after each delivery
+CUSTOMER_FILES = {}  # files of the customer dimension after each delivery
 
 
 def rows(df, columns=None) -> Counter:
@@ -56,6 +57,7 @@ def deliveries(spark, odd_dir):
         done.apply(batch_id)
         states[batch_id] = done.state(batch_id).first()
         FACT_FILES[batch_id] = set(done.store.blocks("gold", "fact_sales").inputFiles())
+        CUSTOMER_FILES[batch_id] = set(done.dim_customers().inputFiles())
     return done, states, customer, product
 
 
@@ -107,3 +109,7 @@ def test_a_late_customer_rewrites_no_sales_lines(deliveries):
     _, states, _, _ = deliveries
     assert states[3].orphan_lines < states[2].orphan_lines
     assert FACT_FILES[3] == FACT_FILES[2] != FACT_FILES[1]
+
+
+def test_a_delivery_rewrites_no_other_customers(deliveries):
+    assert CUSTOMER_FILES[0] < CUSTOMER_FILES[1] < CUSTOMER_FILES[2] < CUSTOMER_FILES[3]
