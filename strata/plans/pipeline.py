@@ -4,7 +4,7 @@ refresh through the quality report and the gold tables.
 The tables of a layer are all written before any of them is switched to its new content.
 Each step is audited, and a failed one stops the run and is raised: all tables of its layer
 and of later ones keep their previous content. Because a replace is all-or-nothing, rerunning a stopped load
-from the beginning yields exactly the tables of one clean run.
+from the beginning, or from the table that failed, yields exactly the tables of one clean run.
 
 Later steps read what earlier steps wrote, not their plans, so lineage is cut at every
 layer: a lost executor only recomputes the current step.
@@ -47,26 +47,29 @@ def _counts(store: TableStore, layer: str, names: list[str]) -> DataFrame:
 
 
 def _replace_together(store: TableStore, audit: AuditLog, run: LayerRun,
-                      plans: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]]) -> None:
+                      plans: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]],
+                      finished: dict[str, Version] | None = None) -> None:
     """Write every table of a layer, then switch them all. A plan may read the tables
-    written before it, which it gets by name."""
-    versions: dict[str, Version] = {}
+    written before it, which it gets by name. Tables in ``finished`` are not written again."""
+    versions = {} if finished is None else finished
+    run.rows += sum(version.rows for version in versions.values())
 
     def write(name: str) -> tuple[int, int]:
         plan = plans[name](lambda other: store.read_version(versions[other]))
         versions[name] = store.write_version(plan, run.layer, name)
         return versions[name].rows, 0
 
-    for name in plans:
+    for name in [n for n in plans if n not in versions]:
         audit.step(run, name, lambda name=name: write(name))
     store.switch(run.layer, versions)
+    versions.clear()
 
 
 def stage_landing(store: TableStore, landing: DataFrame, keep_cr: bool = False) -> DataFrame:
     """Split delivered lines into fields once and keep them, partitioned by extract,
     under the warehouse root; every table load then reads only its own partition."""
     path = f"{store.root}/_staging/landing-{uuid.uuid4().hex[:12]}"
-    lines_mod.data_lines(landing, keep_cr).write.partitionBy("extract").parquet(path)
+    lines_mod.data_lines(landing, keep_cr).drop("text").write.partitionBy("extract").parquet(path)
     return store.spark.read.parquet(path)
 
 
@@ -181,16 +184,20 @@ def silver_plans(bronze: dict[str, DataFrame], as_of: dt.date) -> dict[str, Data
 
 
 def load_silver(store: TableStore, bronze: dict[str, DataFrame],
-                as_of: dt.date = silver.DEFAULT_AS_OF, audit: AuditLog | None = None
-                ) -> DataFrame:
+                as_of: dt.date = silver.DEFAULT_AS_OF, audit: AuditLog | None = None,
+                finished: dict[str, Version] | None = None) -> DataFrame:
     """Replace the six silver tables in order; none reads another's output.
 
+    ``finished`` keeps the tables that a stopped load has written. Give the next load of the same
+    bronze rows the same dictionary, and it goes on with the table that failed. A load that ends
+    well empties it.
+
     Returns (table_name, rows) read back from the written tables.
     """
     audit = audit or AuditLog(store)
     plans = silver_plans(bronze, as_of)
     with audit.batch("silver") as run:
-        _replace_together(store, audit, run, {name: lambda _, name=name: plans[name] for name in SILVER_ORDER})
+        _replace_together(store, audit, run, {name: lambda _, name=name: plans[name] for name in SILVER_ORDER}, finished)
     return _counts(store, "silver", SILVER_ORDER).select("table_name", "rows")
 
 

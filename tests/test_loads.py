@@ -1,7 +1,12 @@
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from strata.jobs import loads as jobs
 from strata.jobs import loads_sql as sql
+from strata.jobs.model import new_store
+from strata.plans import pipeline
+from strata.sources.specs import BRONZE_SPECS, CUST_INFO
 from tests.oracle import assert_same
 
 NAMES = ["ingest_sales_extract", "ingest_customer_extract", "reject_quarantine_summary",
@@ -43,3 +48,18 @@ def test_adding_an_existing_column_fails_and_keeps_the_table(spark, sf001):
     with pytest.raises(ValueError):
         store.add_columns("bronze", "crm_cust_info", {"cst_gndr": "STRING"})
     assert store.table("bronze", "crm_cust_info").columns == before
+
+
+def test_a_stopped_load_goes_on_with_the_table_that_failed(spark):
+    store = new_store(spark, "stopped_load")
+    bronze = {s.table: spark.createDataFrame([], s.schema) for s in BRONZE_SPECS}
+    bronze["crm_cust_info"] = spark.createDataFrame([(1, "AW1", "Made", "Up", "M", "F", None)], CUST_INFO.schema)
+    broken = bronze["erp_loc_a101"].unionByName(spark.range(1).select(F.raise_error(F.lit("made up")).cast("string").alias("cid"), F.lit("").alias("cntry")))
+    finished = {}
+    with pytest.raises(PySparkException):
+        pipeline.load_silver(store, {**bronze, "erp_loc_a101": broken}, finished=finished)
+    assert list(finished) == pipeline.SILVER_ORDER[:4] and not store.exists("silver", "crm_cust_info")
+    counts = dict(map(tuple, pipeline.load_silver(store, bronze, finished=finished).collect()))
+    assert counts == {name: int(name == "crm_cust_info") for name in pipeline.SILVER_ORDER} and not finished
+    written = store.table("audit", "load_audit").where("status = 'ok' and table_name != 'batch'")
+    assert sorted(r.table_name for r in written.collect()) == sorted(pipeline.SILVER_ORDER)
